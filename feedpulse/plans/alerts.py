@@ -168,3 +168,124 @@ def series_alert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = anomaly.bands(stored_points(spark, data_dir), SERIES_KEYS, anomaly.TRAILING)
     return judge_latest(banded, SERIES_KEYS).select(
         "metric", "segment", "ts", "value", "up", "low", "is_alert", "deviation")
+
+
+# SQL statements of the same results over the raw tables, for the default parameters.
+
+def intraday_sql(start: str, end: str) -> str:
+    """Both logs' 15-minute metrics for rows in [start, end), as plain SQL."""
+    return f"""
+WITH f AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS user_feed,
+                  count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+           FROM feed_actions WHERE time >= TIMESTAMP '{start}' AND time < TIMESTAMP '{end}' GROUP BY 1),
+m AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS user_message,
+             count(*) AS message
+      FROM message_actions WHERE time >= TIMESTAMP '{start}' AND time < TIMESTAMP '{end}' GROUP BY 1)
+SELECT ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS hm,
+       coalesce(user_feed, 0) AS user_feed, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+       likes / nullif(views, 0) AS cr,
+       coalesce(user_message, 0) AS user_message, coalesce(message, 0) AS message
+FROM f FULL JOIN m USING (ts)
+"""
+
+
+def long_sql(wide: str) -> str:
+    """The six metrics of a wide bucket table as (metric, ts, value) rows."""
+    parts = [f"SELECT '{m}' AS metric, ts, CAST({m} AS DOUBLE) AS value FROM w"
+             for m in schemas.INTRADAY_METRICS]
+    return f"WITH w AS ({wide})\n" + "\nUNION ALL ".join(parts)
+
+
+def bands_sql(series: str, keys: list[str], smoothing: str) -> str:
+    """Quartiles, raw fences and smoothed bands of a series table, as SQL."""
+    part = ", ".join(keys)
+    frames = {
+        anomaly.CENTRED: ("4 PRECEDING AND 3 FOLLOWING", "14 PRECEDING AND 13 FOLLOWING"),
+        anomaly.TRAILING: ("4 PRECEDING AND CURRENT ROW", "14 PRECEDING AND CURRENT ROW"),
+    }[smoothing]
+    return f"""
+WITH s AS ({series}),
+q AS (SELECT *,
+        CASE WHEN metric = 'cr' THEN (CASE WHEN count(value) OVER h7 = 7 THEN quantile_cont(value, 0.25) OVER h7 END)
+             ELSE (CASE WHEN count(value) OVER h4 = 4 THEN quantile_cont(value, 0.25) OVER h4 END) END AS q25,
+        CASE WHEN metric = 'cr' THEN (CASE WHEN count(value) OVER h7 = 7 THEN quantile_cont(value, 0.75) OVER h7 END)
+             ELSE (CASE WHEN count(value) OVER h4 = 4 THEN quantile_cont(value, 0.75) OVER h4 END) END AS q75,
+        1 - value / nullif(lag(value) OVER o, 0) AS deviation
+      FROM s
+      WINDOW o AS (PARTITION BY {part} ORDER BY ts),
+             h4 AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+             h7 AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, q75 - q25 AS iqr,
+        q75 + (CASE WHEN metric = 'cr' THEN 3 ELSE 4 END) * (q75 - q25) AS raw_up,
+        q25 - (CASE WHEN metric = 'cr' THEN 3 ELSE 4 END) * (q75 - q25) AS raw_low
+      FROM q)
+SELECT *,
+  CASE WHEN metric = 'cr' THEN avg(raw_up) OVER k28 ELSE avg(raw_up) OVER k8 END AS up,
+  CASE WHEN metric = 'cr' THEN avg(raw_low) OVER k28 ELSE avg(raw_low) OVER k8 END AS low
+FROM r
+WINDOW k8 AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN {frames[0]}),
+       k28 AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN {frames[1]})
+"""
+
+
+_ALERT_SQL = """
+CASE WHEN value IS NOT NULL AND up IS NOT NULL AND low IS NOT NULL
+     THEN round(value, 9) < round(low, 9) OR round(value, 9) > round(up, 9) ELSE false END"""
+
+_LIVE = ("2025-03-29 00:00:00", "2025-03-30 14:45:00")
+_RANGE = ("2025-03-01 00:00:00", "2025-03-31 00:00:00")
+_STORED = "SELECT DISTINCT metric, segment, ts, value FROM metric_series"
+
+FEED_15MIN_SQL = f"""
+SELECT ts, date, hm, user_feed, views, likes, cr FROM ({intraday_sql(*_LIVE)}) WHERE user_feed > 0
+"""
+MESSAGES_15MIN_SQL = f"""
+SELECT ts, date, hm, user_message, message FROM ({intraday_sql(*_LIVE)}) WHERE message > 0
+"""
+INTRADAY_METRICS_SQL = intraday_sql(*_LIVE)
+INTRADAY_METRICS_LONG_SQL = long_sql(intraday_sql(*_LIVE))
+INTRADAY_METRICS_RANGE_SQL = intraday_sql(*_RANGE)
+ALERT_BANDS_SQL = f"""
+SELECT metric, ts, value, q25, q75, iqr, up, low
+FROM ({bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED)})
+"""
+ALERT_CHECK_SQL = f"""
+WITH b AS ({bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED)}),
+l AS (SELECT *, {_ALERT_SQL} AS is_alert FROM b QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts DESC) = 1)
+SELECT metric, ts, value, up, low, deviation,
+       'Metric ' || metric || ':' || chr(10) || ' current value '
+       || coalesce(printf('%.2f', round_even(value * 100, 0) / 100), 'n/a') || chr(10)
+       || ' deviation from previous value '
+       || coalesce(printf('%.2f', round_even(deviation * 100 * 100, 0) / 100), 'n/a') || '%' AS text
+FROM l WHERE is_alert
+"""
+ALERT_HISTORY_SQL = f"""
+SELECT metric, ts, value, up, low, {_ALERT_SQL} AS is_alert, deviation
+FROM ({bands_sql(long_sql(intraday_sql(*_RANGE)), ['metric'], anomaly.TRAILING)})
+"""
+ALERT_DAILY_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, metric, count(*) AS alerts FROM ({ALERT_HISTORY_SQL}) WHERE is_alert GROUP BY 1, 2
+"""
+SERIES_QUARTILES_SQL = f"""
+SELECT metric, segment, ts, value, q25, q75 FROM ({bands_sql(_STORED, SERIES_KEYS, anomaly.CENTRED)})
+"""
+SERIES_BANDS_SQL = f"""
+SELECT metric, segment, ts, value, q25, q75, iqr, up, low FROM ({bands_sql(_STORED, SERIES_KEYS, anomaly.CENTRED)})
+"""
+SERIES_DEVIATION_SQL = f"""
+SELECT metric, segment, ts, value, 1 - value / nullif(lag(value) OVER (PARTITION BY metric, segment ORDER BY ts), 0)
+       AS deviation
+FROM ({_STORED})
+"""
+SERIES_LATEST_ROWS_SQL = f"""
+SELECT metric, segment, ts, value, CAST(rn AS INT) AS rn FROM (
+  SELECT *, row_number() OVER (PARTITION BY metric, segment ORDER BY ts DESC) AS rn FROM ({_STORED})) WHERE rn <= 2
+"""
+SERIES_ALERT_HISTORY_SQL = f"""
+SELECT metric, segment, ts, value, up, low, {_ALERT_SQL} AS is_alert, deviation
+FROM ({bands_sql(_STORED, SERIES_KEYS, anomaly.TRAILING)})
+"""
+SERIES_ALERT_LATEST_SQL = f"""
+SELECT metric, segment, ts, value, up, low, is_alert, deviation FROM ({SERIES_ALERT_HISTORY_SQL})
+QUALIFY row_number() OVER (PARTITION BY metric, segment ORDER BY ts DESC) = 1
+"""
