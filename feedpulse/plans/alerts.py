@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from feedpulse import schemas
 from feedpulse.functions.timeframes import as_datetime, ntz
-from feedpulse.operators import anomaly, intraday
+from feedpulse.operators import anomaly, approx, intraday
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from feedpulse.session import shared_dir, source_tag
 from feedpulse.sources import sinks, tables
@@ -63,6 +63,14 @@ def judge_latest(banded: DataFrame, keys: list[str]) -> DataFrame:
     return anomaly.latest_rows(with_dev, keys).drop("rn")
 
 
+def live_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per metric whose last closed bucket lies outside its band,
+    with the alert text; possibly none."""
+    latest = judge_latest(alert_bands(spark, data_dir, as_of), ["metric"]).where(F.col("is_alert"))
+    return latest.select("metric", "ts", "value", "up", "low", "deviation",
+                         anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")).alias("text"))
+
+
 def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                 store: str | None = None) -> DataFrame:
     """Judge the last closed bucket of each metric against its band.
@@ -71,16 +79,14 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     to the outbox (a rerun adds nothing) and the alerting metrics' band rows
     are stored for the charts (a rerun replaces them).
     """
-    banded = alert_bands(spark, data_dir, as_of)
-    latest = judge_latest(banded, ["metric"]).where(F.col("is_alert"))
-    alerts = latest.select("metric", "ts", "value", "up", "low", "deviation",
-                           anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")).alias("text"))
     root = store or shared_dir(spark, "alerts", source_tag(data_dir))
-    alerts = sinks.commit_snapshot(alerts, f"{root}/checks/as_of={_stamp(as_of)}", ALERT_SCHEMA)
-    sinks.append_outbox(alert_outbox_rows(alerts, as_of), f"{root}/outbox", schemas.OUTBOX)
-    chart = banded.join(alerts.select("metric"), "metric", "left_semi")
-    chart.write.mode("overwrite").parquet(f"{root}/charts/as_of={_stamp(as_of)}")
-    return alerts
+    stamp = _stamp(as_of)
+    found = sinks.commit_snapshot(live_alerts(spark, data_dir, as_of), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
+    sinks.append_outbox(alert_outbox_rows(found, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
+                        schemas.OUTBOX)
+    chart = alert_bands(spark, data_dir, as_of).join(found.select("metric"), "metric", "left_semi")
+    chart.write.mode("overwrite").parquet(f"{root}/charts/as_of={stamp}")
+    return found
 
 
 ALERT_SCHEMA = T.StructType([
@@ -119,6 +125,12 @@ def alert_history(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=D
     return judged.select("metric", "ts", "value", "up", "low", "is_alert", "deviation")
 
 
+def intraday_users_approx(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                          end=DEFAULT_END) -> DataFrame:
+    """Approximate active feed users and senders per bucket of [start, end)."""
+    return approx.bucket_users(*_logs(spark, data_dir), start, end)
+
+
 def alert_daily_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Alerts raised per day and metric over [start, end)."""
     return (alert_history(spark, data_dir, start, end).where(F.col("is_alert"))

@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.operators import kpis
+from pyspark.sql import types as T
+
+from feedpulse import schemas
+from feedpulse.functions.timeframes import as_datetime
+from feedpulse.operators import approx, kpis
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
-from feedpulse.sources import tables
+from feedpulse.session import shared_dir, source_tag
+from feedpulse.sources import sinks, tables
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -30,14 +35,39 @@ def daily_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return kpis.daily_totals(spark, *_logs(spark, data_dir), as_of)
 
 
-def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def daily_report_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The six KPIs of D beside their week-earlier values."""
     return kpis.daily_report(spark, *_logs(spark, data_dir), as_of)
 
 
+def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The six KPIs of D beside their week-earlier values.
+
+    Also stores the run's digest text in the outbox (once per as_of) and the
+    seven rows of weekly_trends for the report's charts (replaced on rerun).
+    """
+    root = store or shared_dir(spark, "report", source_tag(data_dir))
+    stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
+    rows = sinks.commit_snapshot(daily_report_rows(spark, data_dir, as_of), f"{root}/kpis/as_of={stamp}",
+                                 REPORT_SCHEMA)
+    sinks.append_outbox(kpis.digest_text(rows, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
+                        schemas.OUTBOX)
+    weekly_trends(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{root}/trends/as_of={stamp}")
+    return rows
+
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("report_date", T.DateType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("week_ago", T.DoubleType()),
+])
+
+
 def daily_digest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The digest text of the daily report, as one outbox row."""
-    return kpis.digest_text(daily_report(spark, data_dir, as_of), as_of)
+    return kpis.digest_text(daily_report_rows(spark, data_dir, as_of), as_of)
 
 
 def weekly_trends(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -60,6 +90,12 @@ def trend_cr(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFra
     return weekly_trends(spark, data_dir, as_of).select("date", "cr")
 
 
+def dau_approx(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY,
+               last_day=DEFAULT_LAST_DAY) -> DataFrame:
+    """Approximate daily active users of both services for every day of a range."""
+    return approx.daily_users(spark, *_logs(spark, data_dir), first_day, last_day)
+
+
 def kpi_daily_history(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY,
                       last_day=DEFAULT_LAST_DAY) -> DataFrame:
     """The six KPIs with week-earlier values for every day of a range."""
@@ -125,3 +161,24 @@ TREND_DAU_SQL = _DAILY_SQL.format(first="2025-03-23", last="2025-03-29") + "SELE
 TREND_EVENTS_SQL = _DAILY_SQL.format(first="2025-03-23", last="2025-03-29") + "SELECT date, views, likes, messages FROM s"
 TREND_CR_SQL = _DAILY_SQL.format(first="2025-03-23", last="2025-03-29") + \
     "SELECT date, round_even(likes / nullif(views, 0) * 1000, 0) / 1000 AS cr FROM s"
+
+_SHOW_SQL = """CASE WHEN metric = 'cr' THEN coalesce(CASE WHEN regexp_replace(printf('%.2f', {v}), '0+$', '') LIKE '%.'
+     THEN regexp_replace(printf('%.2f', {v}), '0+$', '') || '0' ELSE regexp_replace(printf('%.2f', {v}), '0+$', '') END, 'n/a')
+     ELSE coalesce(CAST(CAST({v} AS BIGINT) AS VARCHAR), 'n/a') END"""
+
+DAILY_DIGEST_SQL = f"""
+WITH r AS ({DAILY_REPORT_SQL})
+SELECT 'kpi-daily' AS channel, 'digest' AS kind, TIMESTAMP '2025-03-30 14:50:00' AS as_of, NULL::VARCHAR AS metric,
+  'Report for 2025-03-29:' || chr(10) || 'Week-earlier values in brackets.' || chr(10) || chr(10) ||
+  string_agg(CASE metric WHEN 'dau_messenger' THEN 'Messenger DAU' WHEN 'dau_feed' THEN 'Feed DAU'
+                         WHEN 'likes' THEN 'Likes' WHEN 'views' THEN 'Views' WHEN 'cr' THEN 'CR'
+                         ELSE 'Messages' END
+             || ': ' || {_SHOW_SQL.format(v="value")} || ' (' || {_SHOW_SQL.format(v="week_ago")} || ')' || chr(10),
+             '' ORDER BY position) AS text
+FROM r
+"""
+
+DAU_APPROX_EXACT_SQL = _DAILY_SQL.format(first="2025-03-01", last="2025-03-30") + """
+SELECT 'feed' AS service, date, dau_feed::DOUBLE AS users_estimate FROM s
+UNION ALL SELECT 'messenger', date, dau_messenger::DOUBLE FROM s
+"""
