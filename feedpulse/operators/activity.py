@@ -82,54 +82,69 @@ def message_user_day(messages: DataFrame, day) -> DataFrame:
         "gender", "age", "os")
 
 
-def _role_rows(feed: DataFrame | None, messages: DataFrame | None, first_day, last_day) -> DataFrame:
-    """Rows of both logs in a common shape: (event_date, uid, role, other, ...)."""
+def unified_logs(feed: DataFrame | None, messages: DataFrame | None, extra: list[str] | None = None) -> DataFrame:
+    """Both logs stacked in one shape: (log, time, user_id, receiver_id,
+    action, gender, age, os, *extra), ``log`` being 'f' for feed and 'm' for
+    messages; ``extra`` names further columns both logs have."""
+    extra = list(extra or [])
     parts = []
-    null_long = F.lit(None).cast("bigint")
     if feed is not None:
-        parts.append(feed.where(on_days("time", first_day, last_day)).select(
-            F.to_date("time").alias("event_date"), F.col("user_id").alias("uid"),
-            F.lit("f").alias("role"), null_long.alias("other"),
-            "gender", "age", "os",
-            F.when(_is_action(LIKE), 1).otherwise(0).alias("is_like"),
-            F.when(_is_action(VIEW), 1).otherwise(0).alias("is_view")))
+        parts.append(feed.select(F.lit("f").alias("log"), "time", "user_id",
+                                 F.lit(None).cast("bigint").alias("receiver_id"), "action", "gender", "age", "os",
+                                 *extra))
     if messages is not None:
-        sides = F.array(
-            F.struct(F.col("user_id").alias("uid"), F.lit("s").alias("role"),
-                     F.col("receiver_id").alias("other"),
-                     F.col("gender").alias("gender"), F.col("age").alias("age"), F.col("os").alias("os")),
-            F.struct(F.col("receiver_id").alias("uid"), F.lit("r").alias("role"),
-                     F.col("user_id").alias("other"),
-                     F.lit(None).cast("int").alias("gender"), F.lit(None).cast("int").alias("age"),
-                     F.lit(None).cast("string").alias("os")))
-        parts.append(messages.where(on_days("time", first_day, last_day))
-                     .select(F.to_date("time").alias("event_date"), F.inline(sides))
-                     .where(F.col("uid").isNotNull())
-                     .select("event_date", "uid", "role", "other", "gender", "age", "os",
-                             F.lit(0).alias("is_like"), F.lit(0).alias("is_view")))
+        parts.append(messages.select(F.lit("m").alias("log"), "time", "user_id", "receiver_id",
+                                     F.lit(None).cast("string").alias("action"), "gender", "age", "os", *extra))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def user_day(feed: DataFrame | None, messages: DataFrame | None, first_day, last_day) -> DataFrame:
-    """The typed user-day table for every day from ``first_day`` to ``last_day``.
+def role_rows_of(logs: DataFrame) -> DataFrame:
+    """Rows in the shape (event_date, uid, role, other, gender, age, os,
+    is_like, is_view): a feed row once (role 'f'), a message row once for its
+    sender (role 's') and once for its receiver (role 'r')."""
+    no_int, no_text = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def side(uid, role, other, attrs: bool, like, view):
+        return F.struct(uid.alias("uid"), F.lit(role).alias("role"), other.alias("other"),
+                        (F.col("gender") if attrs else no_int).alias("gender"),
+                        (F.col("age") if attrs else no_int).alias("age"),
+                        (F.col("os") if attrs else no_text).alias("os"),
+                        like.alias("is_like"), view.alias("is_view"))
+
+    zero = F.lit(0)
+    feed_side = side(F.col("user_id"), "f", F.lit(None).cast("bigint"), True,
+                     F.when(_is_action(LIKE), 1).otherwise(0), F.when(_is_action(VIEW), 1).otherwise(0))
+    sent_side = side(F.col("user_id"), "s", F.col("receiver_id"), True, zero, zero)
+    received_side = side(F.col("receiver_id"), "r", F.col("user_id"), False, zero, zero)
+    sides = F.when(F.col("log") == "f", F.array(feed_side)).otherwise(F.array(sent_side, received_side))
+    keep = [c for c in logs.columns if c not in ("log", "time", "user_id", "receiver_id", "action",
+                                                  "gender", "age", "os")]
+    return (logs.select(*keep, F.to_date("time").alias("event_date"), F.inline(sides))
+            .where(F.col("uid").isNotNull()))
+
+
+def role_rows(feed: DataFrame | None, messages: DataFrame | None) -> DataFrame:
+    """:func:`role_rows_of` over the two logs."""
+    return role_rows_of(unified_logs(feed, messages))
+
+
+PAIR_KEYS = ["event_date", "uid", "role", "other"]
 
-    Only rows whose time falls on a day of the range count, and each counts on
-    its own day.  likes/views match the action exactly; messages_sent counts
-    sent rows (NULL receivers included) and users_sent their distinct non-NULL
-    receivers; messages_received and users_received mirror them for
-    receivers.  A self-message counts on both sides.  gender, age and os are
-    the smallest non-NULL value over the user's feed rows of the day, else over
-    the user's sent rows, else NULL.  Measures are never NULL.
-    """
-    rows = _role_rows(feed, messages, first_day, last_day)
-    pairs = (rows.groupBy("event_date", "uid", "role", "other")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"),
-                  F.min("gender").alias("gender"), F.min("age").alias("age"), F.min("os").alias("os")))
 
+def pair_counts(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """First level: rows per (event_date, user, role, partner), with the
+    user's smallest attributes on that side."""
+    return (rows.groupBy(*(extra_keys or []), *PAIR_KEYS)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum("is_like").alias("likes"), F.sum("is_view").alias("views"),
+                 F.min("gender").alias("gender"), F.min("age").alias("age"), F.min("os").alias("os")))
+
+
+def from_pairs(pairs: DataFrame) -> DataFrame:
+    """Second level: one user-day row per (event_date, user) from pair counts."""
     role = F.col("role")
 
     def total(cond: Column, value: Column) -> Column:
@@ -138,15 +153,32 @@ def user_day(feed: DataFrame | None, messages: DataFrame | None, first_day, last
     def attribute(name: str) -> Column:
         return F.coalesce(F.min(F.when(role == "f", F.col(name))), F.min(F.when(role == "s", F.col(name))))
 
-    zero_one = F.lit(1)
+    one = F.lit(1)
     return (pairs.groupBy("event_date", "uid")
             .agg(attribute("gender").alias("gender"), attribute("age").alias("age"),
                  attribute("os").alias("os"),
                  total(role == "f", F.col("likes")).alias("likes"),
                  total(role == "f", F.col("views")).alias("views"),
                  total(role == "s", F.col("n")).alias("messages_sent"),
-                 total((role == "s") & F.col("other").isNotNull(), zero_one).alias("users_sent"),
+                 total((role == "s") & F.col("other").isNotNull(), one).alias("users_sent"),
                  total(role == "r", F.col("n")).alias("messages_received"),
-                 total(role == "r", zero_one).alias("users_received"))
+                 total(role == "r", one).alias("users_received"))
             .select(F.col("uid").alias("user_id"), "event_date", "gender", "age", "os",
                     "likes", "views", "messages_sent", "users_sent", "messages_received", "users_received"))
+
+
+def user_day(feed: DataFrame | None, messages: DataFrame | None, first_day, last_day) -> DataFrame:
+    """The typed user-day table for every day from ``first_day`` to ``last_day``.
+
+    Only rows whose time falls on a day of the range count, and each counts on
+    its own day.  likes/views match the action exactly; messages_sent counts
+    sent rows (NULL receivers included) and users_sent their distinct non-NULL
+    receivers; messages_received and users_received mirror them for
+    receivers.  A self-message counts on both sides.  gender, age and os are
+    the smallest non-NULL value over the user's feed rows of the day, else over
+    the user's sent rows, else NULL.  Measures are never NULL.
+    """
+    in_range = on_days("time", first_day, last_day)
+    rows = role_rows(None if feed is None else feed.where(in_range),
+                     None if messages is None else messages.where(in_range))
+    return from_pairs(pair_counts(rows))

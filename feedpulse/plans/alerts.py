@@ -186,13 +186,18 @@ def series_alert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_sql(start: str, end: str) -> str:
     """Both logs' 15-minute metrics for rows in [start, end), as plain SQL."""
+    return intraday_where_sql(f"time >= TIMESTAMP '{start}' AND time < TIMESTAMP '{end}'")
+
+
+def intraday_where_sql(where: str) -> str:
+    """Both logs' 15-minute metrics over the rows meeting ``where``."""
     return f"""
 WITH f AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS user_feed,
                   count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
-           FROM feed_actions WHERE time >= TIMESTAMP '{start}' AND time < TIMESTAMP '{end}' GROUP BY 1),
+           FROM feed_actions WHERE {where} GROUP BY 1),
 m AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS user_message,
              count(*) AS message
-      FROM message_actions WHERE time >= TIMESTAMP '{start}' AND time < TIMESTAMP '{end}' GROUP BY 1)
+      FROM message_actions WHERE {where} GROUP BY 1)
 SELECT ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS hm,
        coalesce(user_feed, 0) AS user_feed, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
        likes / nullif(views, 0) AS cr,
@@ -301,3 +306,14 @@ SERIES_ALERT_LATEST_SQL = f"""
 SELECT metric, segment, ts, value, up, low, is_alert, deviation FROM ({SERIES_ALERT_HISTORY_SQL})
 QUALIFY row_number() OVER (PARTITION BY metric, segment ORDER BY ts DESC) = 1
 """
+
+# Rows a stream counts: landed no earlier than their own time and before the
+# close of their bucket plus two hours of lateness.
+_STREAM_COUNTED = ("time <= ingested_at AND ingested_at < time_bucket(INTERVAL 15 MINUTE, time)"
+                   " + INTERVAL 15 MINUTE + INTERVAL 2 HOUR")
+STREAM_INTRADAY_METRICS_SQL = intraday_where_sql(_STREAM_COUNTED)
+STREAM_ALERTS_SQL = f"""
+SELECT metric, ts, value, up, low, deviation
+FROM ({bands_sql(long_sql(intraday_where_sql(_STREAM_COUNTED)), ['metric'], anomaly.TRAILING)})
+WHERE {_ALERT_SQL}
+"""

@@ -134,17 +134,21 @@ FROM s FULL JOIN r ON s.user_id = r.user_id
 
 def user_day_sql(first_day: str, last_day: str) -> str:
     """The user-day table for a day range, as plain SQL over both logs."""
+    return user_day_where_sql(f"CAST(time AS DATE) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+
+
+def user_day_where_sql(where: str) -> str:
+    """The user-day table over the log rows meeting ``where``, as plain SQL."""
     return f"""
 WITH f AS (SELECT user_id, CAST(time AS DATE) AS event_date, min(gender) AS gender, min(age) AS age, min(os) AS os,
                   count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE action = 'view') AS views
-           FROM feed_actions WHERE CAST(time AS DATE) BETWEEN DATE '{first_day}' AND DATE '{last_day}' GROUP BY 1, 2),
+           FROM feed_actions WHERE {where} GROUP BY 1, 2),
 s AS (SELECT user_id, CAST(time AS DATE) AS event_date, count(*) AS messages_sent,
              count(DISTINCT receiver_id) AS users_sent, min(gender) AS gender, min(age) AS age, min(os) AS os
-      FROM message_actions WHERE CAST(time AS DATE) BETWEEN DATE '{first_day}' AND DATE '{last_day}' GROUP BY 1, 2),
+      FROM message_actions WHERE {where} GROUP BY 1, 2),
 r AS (SELECT receiver_id AS user_id, CAST(time AS DATE) AS event_date, count(*) AS messages_received,
              count(DISTINCT user_id) AS users_received
-      FROM message_actions WHERE CAST(time AS DATE) BETWEEN DATE '{first_day}' AND DATE '{last_day}'
-        AND receiver_id IS NOT NULL GROUP BY 1, 2),
+      FROM message_actions WHERE ({where}) AND receiver_id IS NOT NULL GROUP BY 1, 2),
 u AS (SELECT user_id, event_date FROM f UNION SELECT user_id, event_date FROM s
       UNION SELECT user_id, event_date FROM r)
 SELECT u.user_id, u.event_date, coalesce(f.gender, s.gender) AS gender, coalesce(f.age, s.age) AS age,
@@ -171,3 +175,15 @@ USER_DAY_DAILY_LOAD_SQL = user_day_sql(_D, _D)
 USER_DAY_BACKFILL_SQL = user_day_sql("2025-03-01", "2025-03-30")
 USER_DAY_SLICES_SQL = slices_sql(USER_DAY_DAILY_LOAD_SQL)
 USER_DAY_RANGE_SLICES_SQL = slices_sql(USER_DAY_BACKFILL_SQL)
+
+# Rows a stream counts: landed no earlier than their own time and before the
+# midnight after their day plus two hours of lateness.
+_STREAM_COUNTED = ("time <= ingested_at AND ingested_at < CAST(CAST(time AS DATE) AS TIMESTAMP)"
+                   " + INTERVAL 1 DAY + INTERVAL 2 HOUR")
+STREAM_USER_DAY_SQL = user_day_where_sql(_STREAM_COUNTED)
+STREAM_DAU_SQL = f"""
+SELECT 'feed' AS service, CAST(time AS DATE) AS date, count(DISTINCT user_id) AS users
+FROM feed_actions WHERE {_STREAM_COUNTED} GROUP BY 2
+UNION ALL
+SELECT 'messenger', CAST(time AS DATE), count(DISTINCT user_id) FROM message_actions WHERE {_STREAM_COUNTED} GROUP BY 2
+"""
