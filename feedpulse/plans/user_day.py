@@ -80,8 +80,7 @@ def export_slices(long_slices: DataFrame, folder: str) -> None:
     """Write a long slice table as one tab-separated folder per dimension
     (``folder/dimension=gender``, ``=os``, ``=age``), each file with a header
     row, in a single job."""
-    (long_slices.write.mode("overwrite").partitionBy("dimension")
-     .option("sep", "\t").option("header", True).csv(folder))
+    long_slices.write.mode("overwrite").partitionBy("dimension").options(**sinks.TSV_OPTIONS).csv(folder)
 
 
 def user_day_slices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

@@ -129,20 +129,22 @@ def commit_snapshot(df: DataFrame, root: str, schema: T.StructType) -> DataFrame
 # Tab-separated text
 # --------------------------------------------------------------------------
 
+# Tab-separated text with a header row; NULL travels as \N.
+TSV_OPTIONS = {"sep": "\t", "header": "true", "nullValue": "\\N", "escapeQuotes": "true"}
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Write a folder of tab-separated text with a header row.
 
-    NULL is written as an empty field and the empty string as ``""``, so the
-    two stay apart when the folder is read back with :func:`read_tsv`.
+    NULL is written as ``\\N`` and the empty string as ``""``, so the two stay
+    apart when the folder is read back with :func:`read_tsv`.
     """
-    (df.write.mode("overwrite").option("sep", "\t").option("header", True)
-     .option("escapeQuotes", True).csv(path))
+    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read tab-separated text with a header row and a declared schema."""
-    return (spark.read.schema(schema).option("sep", "\t").option("header", True)
-            .option("mode", "FAILFAST").csv(path))
+    return spark.read.schema(schema).options(**TSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 # --------------------------------------------------------------------------

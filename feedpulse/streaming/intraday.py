@@ -49,16 +49,16 @@ ALERT_SCHEMA = T.StructType([
 def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = DEFAULT_LATENESS,
                          disorder: str = "0 seconds") -> DataFrame:
     """Level one: (evt, ts, service, user_id, n, views, likes) per closed bucket."""
-    logs = (feed.select("time", "ingested_at", "user_id", "action", F.lit("feed").alias("service"))
-            .unionByName(messages.select("time", "ingested_at", "user_id",
-                                         F.lit(None).cast("string").alias("action"),
-                                         F.lit("messenger").alias("service"))))
-    ts = bucket_start("time")
-    close = ts + clock.interval(BUCKET_LENGTH) + clock.interval(lateness)
-    counted = (F.col("time") <= F.col("ingested_at")) & (F.col("ingested_at") < close)
     delay = clock.delay_text(BUCKET_LENGTH, lateness, disorder)
-    data = clock.with_clock(logs, close, counted,
-                            [ts.alias("ts"), F.col("service"), F.col("user_id"), F.col("action")], delay, disorder)
+    parts = []
+    for log, service, action in ((feed, "feed", F.col("action")),
+                                 (messages, "messenger", F.lit(None).cast("string"))):
+        ts = bucket_start("time")
+        close = ts + clock.interval(BUCKET_LENGTH) + clock.interval(lateness)
+        counted = (F.col("time") <= F.col("ingested_at")) & (F.col("ingested_at") < close)
+        payload = [ts.alias("ts"), F.lit(service).alias("service"), F.col("user_id"), action.alias("action")]
+        parts.append((log, close, counted, payload))
+    data = clock.clocked_union(parts, delay, disorder)
     return (data.groupBy("evt", "ts", "service", "user_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("action") == "view", 1)).alias("views"),
