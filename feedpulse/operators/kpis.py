@@ -116,14 +116,10 @@ def _with_position(df: DataFrame) -> DataFrame:
     return df.withColumn("position", position)
 
 
-def daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
-    """The six KPIs of D beside their values on D - 7.
-
-    cr is likes over views of the day rounded to 2 decimals (ties to even),
-    NULL without views.  Columns: report_date, position, metric, value, week_ago.
-    """
+def report_from_stats(stats: DataFrame, as_of) -> DataFrame:
+    """daily_report rows from a daily stats table covering D and D - 7."""
     d, week_ago = _report_days(as_of)
-    long = _kpi_long(stats_for_days(spark, feed, messages, [d, week_ago]), 2)
+    long = _kpi_long(stats.where(F.col("date").isin(d, week_ago)), 2)
     rows = long.groupBy("metric").agg(
         F.max(F.when(F.col("date") == date_lit(d), F.col("value"))).alias("value"),
         F.max(F.when(F.col("date") == date_lit(week_ago), F.col("value"))).alias("week_ago"))
@@ -131,6 +127,22 @@ def daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_o
                                        "value", "week_ago")
 
 
+def daily_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+    """The six KPIs of D beside their values on D - 7.
+
+    cr is likes over views of the day rounded to 2 decimals (ties to even),
+    NULL without views.  Columns: report_date, position, metric, value, week_ago.
+    """
+    return report_from_stats(stats_for_days(spark, feed, messages, _report_days(as_of)), as_of)
+
+
+def report_week_stats(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+    """Daily stats for D - 7 to D: what the report and its trends both need,
+    from one scan per log."""
+    d = report_day(as_of)
+    return stats_for_range(spark, feed, messages, d - dt.timedelta(days=7), d)
+
+
 def kpi_history(spark: SparkSession, feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
     """daily_report for every report date R from ``first_day`` to ``last_day``.
 
@@ -172,9 +184,15 @@ def digest_text(report: DataFrame, as_of) -> DataFrame:
                        F.concat(F.lit(head), F.col("body")).alias("text"))
 
 
+def trends_from_stats(stats: DataFrame, as_of) -> DataFrame:
+    """weekly_trends rows from a daily stats table covering D - 6 to D."""
+    d = report_day(as_of)
+    week = stats.where(F.col("date").between(d - dt.timedelta(days=6), d))
+    return week.select("date", "dau_feed", "dau_messenger", "views", "likes", "messages",
+                       round_half_even(ratio("likes", "views"), 3).alias("cr"))
+
+
 def weekly_trends(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     """Seven rows, D - 6 to D: both DAUs, views, likes, messages, cr (3 decimals)."""
     d = report_day(as_of)
-    stats = stats_for_range(spark, feed, messages, d - dt.timedelta(days=6), d)
-    return stats.select("date", "dau_feed", "dau_messenger", "views", "likes", "messages",
-                        round_half_even(ratio("likes", "views"), 3).alias("cr"))
+    return trends_from_stats(stats_for_range(spark, feed, messages, d - dt.timedelta(days=6), d), as_of)

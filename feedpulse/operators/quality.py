@@ -69,3 +69,19 @@ def clean_messages(classified: DataFrame) -> DataFrame:
 def rejects(classified: DataFrame) -> DataFrame:
     """Refused rows exactly as stored, with their reason."""
     return classified.where(F.col("reason").isNotNull())
+
+
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def routed(classified: DataFrame, normalize_action: bool) -> DataFrame:
+    """Every classified row with its destination: ``table`` is 'clean' or
+    'quarantine' and ``event_date`` the date of its time.  Clean feed rows
+    carry the normalized action; quarantined rows stay exactly as stored."""
+    valid = F.col("reason").isNull()
+    out = classified
+    if normalize_action:
+        out = out.withColumn("action", F.when(valid, normalized_action()).otherwise(F.col("action")))
+    return (out.withColumn("table", F.when(valid, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)))
+            .withColumn("event_date", F.to_date("time")))

@@ -63,12 +63,17 @@ def judge_latest(banded: DataFrame, keys: list[str]) -> DataFrame:
     return anomaly.latest_rows(with_dev, keys).drop("rn")
 
 
+def alerts_from_bands(banded: DataFrame) -> DataFrame:
+    """One row per metric whose latest bucket lies outside its band, with text."""
+    latest = judge_latest(banded, ["metric"]).where(F.col("is_alert"))
+    return latest.select("metric", "ts", "value", "up", "low", "deviation",
+                         anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")).alias("text"))
+
+
 def live_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per metric whose last closed bucket lies outside its band,
     with the alert text; possibly none."""
-    latest = judge_latest(alert_bands(spark, data_dir, as_of), ["metric"]).where(F.col("is_alert"))
-    return latest.select("metric", "ts", "value", "up", "low", "deviation",
-                         anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")).alias("text"))
+    return alerts_from_bands(alert_bands(spark, data_dir, as_of))
 
 
 def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -77,14 +82,17 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
     Returns one row per alerting metric with its text.  The texts are appended
     to the outbox (a rerun adds nothing) and the alerting metrics' band rows
-    are stored for the charts (a rerun replaces them).
+    are stored for the charts (a rerun replaces them).  The band table, at
+    most six rows per bucket of the live period, is computed once and
+    checkpointed; verdicts and charts both read it.
     """
     root = store or shared_dir(spark, "alerts", source_tag(data_dir))
     stamp = _stamp(as_of)
-    found = sinks.commit_snapshot(live_alerts(spark, data_dir, as_of), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
+    banded = alert_bands(spark, data_dir, as_of).checkpoint(eager=True)
+    found = sinks.commit_snapshot(alerts_from_bands(banded), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
     sinks.append_outbox(alert_outbox_rows(found, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)
-    chart = alert_bands(spark, data_dir, as_of).join(found.select("metric"), "metric", "left_semi")
+    chart = banded.join(found.select("metric"), "metric", "left_semi")
     chart.write.mode("overwrite").parquet(f"{root}/charts/as_of={stamp}")
     return found
 

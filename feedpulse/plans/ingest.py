@@ -25,43 +25,50 @@ FEED_COLUMNS = [f.name for f in schemas.FEED_ACTIONS.fields]
 MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE_ACTIONS.fields]
 
 
-def write_clean_and_quarantine(classified: DataFrame, clean: DataFrame, clean_path: str,
-                               quarantine_path: str) -> None:
-    """Write valid rows partitioned by event date and refused rows, with their
-    reason, partitioned by landing date; both replace only the days they hold."""
-    (clean.withColumn("event_date", F.to_date("time"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(clean_path))
-    (quality.rejects(classified).withColumn("landed_date", F.to_date("ingested_at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landed_date").parquet(quarantine_path))
-
-
-def _paths(spark: SparkSession, data_dir: str, name: str, store: str | None):
-    root = store or shared_dir(spark, "ingest", source_tag(data_dir))
-    return f"{root}/{name}", f"{root}/{name}_quarantine"
-
-
-def load_feed_log(spark: SparkSession, data_dir: str, store: str | None = None):
-    """Load the feed log into the clean feed table and its quarantine."""
-    clean_path, quarantine_path = _paths(spark, data_dir, "feed_actions", store)
+def write_routed(routed: DataFrame, root: str) -> None:
+    """Write routed rows in one pass: ``root/table=clean`` and
+    ``root/table=quarantine``, each partitioned by event date.  Only the
+    (table, day) partitions present in the input are replaced."""
+    (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table", "event_date").parquet(root))
+
+
+def read_clean(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The clean table of a load root."""
+    return spark.read.option("basePath", root).parquet(f"{root}/table={quality.CLEAN}").select(*columns)
+
+
+def read_quarantine(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The quarantine of a load root: refused rows with their reason."""
+    return (spark.read.option("basePath", root).parquet(f"{root}/table={quality.QUARANTINE}")
+            .select(*columns, "reason"))
+
+
+def _root(spark: SparkSession, data_dir: str, name: str, store: str | None) -> str:
+    return store or shared_dir(spark, "ingest", source_tag(data_dir), name)
+
+
+def load_feed_log(spark: SparkSession, data_dir: str, store: str | None = None) -> str:
+    """Load the feed log into the clean feed table and its quarantine in one
+    scan; returns the load root."""
+    root = _root(spark, data_dir, "feed_actions", store)
     classified = quality.classify_feed(tables.feed_actions(spark, data_dir))
-    write_clean_and_quarantine(classified, quality.clean_feed(classified), clean_path, quarantine_path)
-    return clean_path, quarantine_path
+    write_routed(quality.routed(classified, normalize_action=True), root)
+    return root
 
 
-def load_message_log(spark: SparkSession, data_dir: str, store: str | None = None):
-    """Load the message log into the clean message table and its quarantine."""
-    clean_path, quarantine_path = _paths(spark, data_dir, "message_actions", store)
+def load_message_log(spark: SparkSession, data_dir: str, store: str | None = None) -> str:
+    """Load the message log into the clean message table and its quarantine
+    in one scan; returns the load root."""
+    root = _root(spark, data_dir, "message_actions", store)
     classified = quality.classify_messages(tables.message_actions(spark, data_dir))
-    write_clean_and_quarantine(classified, quality.clean_messages(classified), clean_path, quarantine_path)
-    return clean_path, quarantine_path
+    write_routed(quality.routed(classified, normalize_action=False), root)
+    return root
 
 
 def feed_log_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the feed log load and return the clean feed table."""
-    clean_path, _ = load_feed_log(spark, data_dir, store)
-    return spark.read.parquet(clean_path).select(*FEED_COLUMNS)
+    return read_clean(spark, load_feed_log(spark, data_dir, store), FEED_COLUMNS)
 
 
 def feed_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +78,7 @@ def feed_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_log_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the message log load and return the clean message table."""
-    clean_path, _ = load_message_log(spark, data_dir, store)
-    return spark.read.parquet(clean_path).select(*MESSAGE_COLUMNS)
+    return read_clean(spark, load_message_log(spark, data_dir, store), MESSAGE_COLUMNS)
 
 
 def message_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

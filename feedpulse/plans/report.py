@@ -45,14 +45,16 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store:
 
     Also stores the run's digest text in the outbox (once per as_of) and the
     seven rows of weekly_trends for the report's charts (replaced on rerun).
+    One scan per log computes the daily stats of D - 7 to D (eight rows,
+    checkpointed); the report, digest and trends all derive from them.
     """
     root = store or shared_dir(spark, "report", source_tag(data_dir))
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
-    rows = sinks.commit_snapshot(daily_report_rows(spark, data_dir, as_of), f"{root}/kpis/as_of={stamp}",
-                                 REPORT_SCHEMA)
+    stats = kpis.report_week_stats(spark, *_logs(spark, data_dir), as_of).checkpoint(eager=True)
+    rows = sinks.commit_snapshot(kpis.report_from_stats(stats, as_of), f"{root}/kpis/as_of={stamp}", REPORT_SCHEMA)
     sinks.append_outbox(kpis.digest_text(rows, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)
-    weekly_trends(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{root}/trends/as_of={stamp}")
+    kpis.trends_from_stats(stats, as_of).write.mode("overwrite").parquet(f"{root}/trends/as_of={stamp}")
     return rows
 
 

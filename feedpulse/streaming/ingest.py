@@ -3,9 +3,11 @@
 Each log is read as a file stream and split by the same row rules as the
 batch load (:mod:`feedpulse.operators.quality`), which depend on the row
 alone, so batch boundaries and arrival order cannot change a verdict.  Clean
-rows and rejects go to two file sinks with their own checkpoints; Spark's
-file sink commits each micro-batch through its metadata log, so a restart
-resumes after the last committed batch and no row is lost or written twice.
+rows and rejects go to one file sink partitioned by destination table and
+event date; Spark's file sink commits each micro-batch through its metadata
+log, so a restart resumes after the last committed batch and no row is lost
+or written twice.  Readers must read the sink folder itself (not its
+subfolders) so that only committed files are seen.
 """
 
 from __future__ import annotations
@@ -23,38 +25,40 @@ FEED_COLUMNS = [f.name for f in schemas.FEED_ACTIONS.fields]
 MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE_ACTIONS.fields]
 
 
-def start_split(classified: DataFrame, clean: DataFrame, root: str, available_now: bool = True,
-                processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the clean and quarantine sinks of a classified log stream."""
-    def start(df: DataFrame, name: str, partition: str) -> StreamingQuery:
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-                  .partitionBy(partition))
-        writer = writer.trigger(availableNow=True) if available_now else \
-            writer.trigger(processingTime=processing_time or "1 minute")
-        return writer.start(f"{root}/{name}")
-
-    return [
-        start(clean.withColumn("event_date", F.to_date("time")), "clean", "event_date"),
-        start(quality.rejects(classified).withColumn("landed_date", F.to_date("ingested_at")),
-              "quarantine", "landed_date"),
-    ]
+def start_routed(routed: DataFrame, root: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start one file sink for a routed log stream: ``root/table=clean`` and
+    ``root/table=quarantine``, partitioned by event date, as in the batch load."""
+    writer = (routed.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{root}/_checkpoint")
+              .partitionBy("table", "event_date"))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start(root)
 
 
 def run_feed_ingest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> None:
     """Ingest every feed file available now, resuming from the checkpoint."""
     classified = quality.classify_feed(sources.feed_stream(spark, folder, file_glob, max_files_per_trigger))
-    for q in start_split(classified, quality.clean_feed(classified), root):
-        q.awaitTermination()
+    start_routed(quality.routed(classified, normalize_action=True), root).awaitTermination()
 
 
 def run_message_ingest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> None:
     """Ingest every message file available now, resuming from the checkpoint."""
     classified = quality.classify_messages(sources.message_stream(spark, folder, file_glob, max_files_per_trigger))
-    for q in start_split(classified, quality.clean_messages(classified), root):
-        q.awaitTermination()
+    start_routed(quality.routed(classified, normalize_action=False), root).awaitTermination()
+
+
+def read_clean(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Committed clean rows of a streaming ingest root."""
+    return spark.read.parquet(root).where(F.col("table") == quality.CLEAN).select(*columns)
+
+
+def read_quarantine(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Committed quarantined rows, with their reason."""
+    return spark.read.parquet(root).where(F.col("table") == quality.QUARANTINE).select(*columns, "reason")
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -62,7 +66,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = N
     quarantine; returns the clean feed table."""
     root = store or shared_dir(spark, "streams", source_tag(data_dir), "feed_ingest")
     run_feed_ingest(spark, data_dir, root, "feed_actions*.parquet")
-    return spark.read.parquet(f"{root}/clean").select(*FEED_COLUMNS)
+    return read_clean(spark, root, FEED_COLUMNS)
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -70,4 +74,4 @@ def message_stream_ingest(spark: SparkSession, data_dir: str, store: str | None
     quarantine; returns the clean message table."""
     root = store or shared_dir(spark, "streams", source_tag(data_dir), "message_ingest")
     run_message_ingest(spark, data_dir, root, "message_actions*.parquet")
-    return spark.read.parquet(f"{root}/clean").select(*MESSAGE_COLUMNS)
+    return read_clean(spark, root, MESSAGE_COLUMNS)

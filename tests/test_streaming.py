@@ -60,7 +60,7 @@ def test_restarts_match_batch(spark, landing, data_root):
     run_all()  # a restart with nothing new changes nothing
 
     con = duck(os.path.join(data_root, "sf0.001"))
-    assert_same(spark.read.parquet(f"{roots['ingest']}/clean").select(*ingest.FEED_COLUMNS), con,
+    assert_same(stream_ingest.read_clean(spark, roots['ingest'], ingest.FEED_COLUMNS), con,
                 ingest.FEED_LOG_INGEST_SQL)
     assert_same(spark.read.parquet(f"{roots['intraday']}/metrics").drop("batch_id"), con,
                 alerts.STREAM_INTRADAY_METRICS_SQL)
