@@ -29,8 +29,8 @@ def daily_users(spark: SparkSession, feed: DataFrame, messages: DataFrame, first
 
     # At most one row per day and service: a size fixed by the range.
     estimates = F.broadcast(per_day(feed, "feed").unionByName(per_day(messages, "messenger")))
-    grid = calendar_range(spark, first_day, last_day).crossJoin(
-        spark.createDataFrame([("feed",), ("messenger",)], "service string"))
+    grid = calendar_range(spark, first_day, last_day).select(
+        "date", F.explode(F.array(F.lit("feed"), F.lit("messenger"))).alias("service"))
     return (grid.join(estimates, ["date", "service"], "left")
             .select("service", "date", F.coalesce(F.col("users"), F.lit(0)).cast("double").alias("users_estimate")))
 

@@ -19,7 +19,7 @@ from feedpulse.functions.timeframes import report_day
 from feedpulse.operators import extracts, quality
 from feedpulse.plans.defaults import DEFAULT_AS_OF
 from feedpulse.session import shared_dir, source_tag
-from feedpulse.sources import exports, sql_text, tables
+from feedpulse.sources import exports, sinks, sql_text, tables
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_ACTIONS.fields]
 MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE_ACTIONS.fields]
@@ -29,7 +29,8 @@ def write_routed(routed: DataFrame, root: str) -> None:
     """Write routed rows in one pass: ``root/table=clean`` and
     ``root/table=quarantine``, each partitioned by event date.  Only the
     (table, day) partitions present in the input are replaced."""
-    (routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sinks.rebalance_by(routed, "table", "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("table", "event_date").parquet(root))
 
 

@@ -12,16 +12,22 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock, ANSI SQL, adaptive execution with
-# skew handling, and Arrow for the few pandas steps.
+# Settings every job assumes: UTC wall clock, ANSI SQL, adaptive execution that
+# sizes shuffle partitions at run time (about 256 MB each), splits skewed join
+# and rebalance partitions, and the RocksDB state store for streaming state
+# that outgrows executor heaps.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -27,6 +27,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 # Day-partitioned tables
 # --------------------------------------------------------------------------
 
+def rebalance_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Cluster rows by the partition columns of a write, letting adaptive
+    execution split big partitions and merge small ones.  Each output
+    partition then gets a few right-sized files instead of one small file per
+    task and partition value."""
+    return df.hint("rebalance", *columns)
+
+
 def day_partition_path(table_path: str, day, column: str = "event_date") -> str:
     return f"{table_path.rstrip('/')}/{column}={as_date(day).isoformat()}"
 
@@ -42,7 +50,7 @@ def replace_days(df: DataFrame, table_path: str, first_day, last_day, column: st
     partition, so a stale earlier load cannot survive.
     """
     seen = Observation("days_written")
-    observed = df.observe(seen, F.collect_set(column).alias("days"))
+    observed = rebalance_by(df.observe(seen, F.collect_set(column).alias("days")), column)
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(table_path))
     present = {as_date(d) for d in (seen.get.get("days") or [])}
