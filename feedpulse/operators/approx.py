@@ -1,10 +1,13 @@
 """Approximate distinct users, for cheap dashboards over long periods.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group: partial
-aggregation merges fixed-size sketches instead of shuffling user ids, so the
-cost per group stays constant however many users it holds.  The relative
-standard deviation is 1%, which keeps every estimate well inside a 5% error
-budget; small groups are counted exactly by the sketch's sparse mode.
+Each group keeps an Apache DataSketches HLL sketch (``hll_sketch_agg``):
+partial aggregation merges fixed-size sketches instead of shuffling user ids,
+so the cost per group stays constant however many users it holds.  With
+``lg_config_k = 14`` the relative standard error is about 0.8%, which keeps
+every estimate well inside a 5% error budget, and small groups are held as
+exact coupon lists, so a group of a few users is counted exactly.  (Spark's
+``approx_count_distinct`` has no such exact small-group mode: register
+collisions make it miss by one in small groups, a 5% error at 20 users.)
 """
 
 from __future__ import annotations
@@ -15,7 +18,12 @@ from pyspark.sql import functions as F
 from feedpulse.functions.timeframes import bucket_start, on_days, time_between
 from feedpulse.operators.kpis import calendar_range
 
-RELATIVE_SD = 0.01
+LG_CONFIG_K = 14
+
+
+def estimate_distinct(col: str, lg_config_k: int = LG_CONFIG_K):
+    """Estimated number of distinct values of ``col`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
 
 
 def daily_users(spark: SparkSession, feed: DataFrame, messages: DataFrame, first_day, last_day) -> DataFrame:
@@ -24,7 +32,7 @@ def daily_users(spark: SparkSession, feed: DataFrame, messages: DataFrame, first
     def per_day(log: DataFrame, service: str) -> DataFrame:
         return (log.where(on_days("time", first_day, last_day))
                 .groupBy(F.to_date("time").alias("date"))
-                .agg(F.approx_count_distinct("user_id", RELATIVE_SD).alias("users"))
+                .agg(estimate_distinct("user_id").alias("users"))
                 .withColumn("service", F.lit(service)))
 
     # At most one row per day and service: a size fixed by the range.
@@ -32,7 +40,7 @@ def daily_users(spark: SparkSession, feed: DataFrame, messages: DataFrame, first
     grid = calendar_range(spark, first_day, last_day).select(
         "date", F.explode(F.array(F.lit("feed"), F.lit("messenger"))).alias("service"))
     return (grid.join(estimates, ["date", "service"], "left")
-            .select("service", "date", F.coalesce(F.col("users"), F.lit(0)).cast("double").alias("users_estimate")))
+            .select("service", "date", F.coalesce(F.col("users"), F.lit(0.0)).alias("users_estimate")))
 
 
 def bucket_users(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
@@ -41,7 +49,7 @@ def bucket_users(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
     def per_bucket(log: DataFrame, name: str) -> DataFrame:
         return (log.where(time_between("time", start, end))
                 .groupBy(bucket_start("time").alias("ts"))
-                .agg(F.approx_count_distinct("user_id", RELATIVE_SD).cast("double").alias(name)))
+                .agg(estimate_distinct("user_id").alias(name)))
 
     joined = per_bucket(feed, "user_feed_estimate").join(per_bucket(messages, "user_message_estimate"), "ts", "full")
     zero = F.lit(0.0)
