@@ -8,7 +8,7 @@ and repeated points count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,24 @@ def alert_outbox_rows(alerts: DataFrame, as_of) -> DataFrame:
                          ntz(as_of).alias("as_of"), "metric", "text")
 
 
+def latest_verdicts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ratio: bool = False) -> DataFrame:
+    """The latest live bucket of each count metric (or of cr when ``ratio``)
+    with its band, verdict and deviation, alerting or not."""
+    banded = alert_bands(spark, data_dir, as_of)
+    banded = banded.where((F.col("metric") == "cr") if ratio else (F.col("metric") != "cr"))
+    return judge_latest(banded, ["metric"]).select("metric", "ts", "value", "up", "low", "is_alert", "deviation")
+
+
+def count_metric_verdicts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest verdict of the five count metrics (a=4, n=4, k=8)."""
+    return latest_verdicts(spark, data_dir, as_of, ratio=False)
+
+
+def ratio_metric_verdict(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest verdict of the conversion rate (a=3, n=7, k=28)."""
+    return latest_verdicts(spark, data_dir, as_of, ratio=True)
+
+
 # ---------------------------------------------------------------- ranges
 
 def intraday_metrics_range(spark: SparkSession, data_dir: str, start=DEFAULT_START,
@@ -139,6 +157,11 @@ def intraday_users_approx(spark: SparkSession, data_dir: str, start=DEFAULT_STAR
     return approx.bucket_users(*_logs(spark, data_dir), start, end)
 
 
+def out_of_band_buckets(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The buckets of [start, end) whose verdict is an alert."""
+    return alert_history(spark, data_dir, start, end).where(F.col("is_alert"))
+
+
 def alert_daily_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Alerts raised per day and metric over [start, end)."""
     return (alert_history(spark, data_dir, start, end).where(F.col("is_alert"))
@@ -171,6 +194,12 @@ def series_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "segment", "ts", "value", anomaly.deviation(SERIES_KEYS).alias("deviation"))
 
 
+def series_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored point with the value of the previous point of its series."""
+    previous = F.lag("value").over(Window.partitionBy(*SERIES_KEYS).orderBy("ts"))
+    return stored_points(spark, data_dir).select("metric", "segment", "ts", "value", previous.alias("previous"))
+
+
 def series_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest (rn 1) and second-latest (rn 2) point of every series."""
     return anomaly.latest_rows(stored_points(spark, data_dir), SERIES_KEYS, 2) \
@@ -325,3 +354,16 @@ SELECT metric, ts, value, up, low, deviation
 FROM ({bands_sql(long_sql(intraday_where_sql(_STREAM_COUNTED)), ['metric'], anomaly.TRAILING)})
 WHERE {_ALERT_SQL}
 """
+
+_LIVE_LATEST_SQL = f"""
+SELECT metric, ts, value, up, low, {_ALERT_SQL} AS is_alert, deviation
+FROM ({bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED)})
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts DESC) = 1
+"""
+COUNT_METRIC_VERDICTS_SQL = f"SELECT * FROM ({_LIVE_LATEST_SQL}) WHERE metric <> 'cr'"
+RATIO_METRIC_VERDICT_SQL = f"SELECT * FROM ({_LIVE_LATEST_SQL}) WHERE metric = 'cr'"
+OUT_OF_BAND_BUCKETS_SQL = f"SELECT * FROM ({ALERT_HISTORY_SQL}) WHERE is_alert"
+SERIES_PREVIOUS_SQL = f"""
+SELECT metric, segment, ts, value, lag(value) OVER (PARTITION BY metric, segment ORDER BY ts) AS previous
+FROM ({_STORED})
+"""

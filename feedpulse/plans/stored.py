@@ -66,6 +66,14 @@ def loaded_slices_all(spark: SparkSession, data_dir: str, export: str | None = N
     return result
 
 
+def stored_table_tsv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the stored table as tab-separated text with a header row and
+    read it back with the declared schema; the result equals the table."""
+    target = folder or shared_dir(spark, "tsv", source_tag(data_dir), "user_day_loaded")
+    sinks.write_tsv(tables.user_day_loaded(spark, data_dir), target)
+    return sinks.read_tsv(spark, target, schemas.USER_DAY_STORED)
+
+
 def append_day(spark: SparkSession, feed: DataFrame, messages: DataFrame, target: str,
                as_of=DEFAULT_AS_OF) -> DataFrame:
     """The original daily load: append D's user-day rows, in the stored types,
@@ -115,6 +123,7 @@ FROM user_day_loaded
 """
 
 USER_DAY_DEDUPE_SQL = "SELECT DISTINCT * FROM user_day_loaded"
+STORED_TABLE_TSV_ROUND_TRIP_SQL = "SELECT * FROM user_day_loaded"
 
 SLICE_GENDER_SQL = f"SELECT event_date, gender, {_SUMS} FROM user_day_loaded GROUP BY 1, 2"
 SLICE_OS_SQL = f"SELECT event_date, os, {_SUMS} FROM user_day_loaded GROUP BY 1, 2"

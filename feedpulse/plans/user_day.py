@@ -54,6 +54,12 @@ def user_day_rows(spark: SparkSession, data_dir: str, first_day, last_day) -> Da
     return activity.user_day(feed, messages, first_day, last_day)
 
 
+def user_day_of_day(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """D's user-day rows, computed without storing them."""
+    d = report_day(as_of)
+    return user_day_rows(spark, data_dir, d, d)
+
+
 def user_day_daily_load(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         store: str | None = None, export: str | None = None) -> DataFrame:
     """Build D's user-day rows, store them as partition event_date = D of the
