@@ -54,18 +54,6 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", message_reason())
 
 
-def clean_feed(classified: DataFrame) -> DataFrame:
-    """Valid feed rows, the action replaced by its normalized form."""
-    return (classified.where(F.col("reason").isNull())
-            .withColumn("action", normalized_action())
-            .drop("reason"))
-
-
-def clean_messages(classified: DataFrame) -> DataFrame:
-    """Valid message rows, unchanged."""
-    return classified.where(F.col("reason").isNull()).drop("reason")
-
-
 def rejects(classified: DataFrame) -> DataFrame:
     """Refused rows exactly as stored, with their reason."""
     return classified.where(F.col("reason").isNotNull())
