@@ -89,7 +89,7 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     root = store or shared_dir(spark, "alerts", source_tag(data_dir))
     stamp = _stamp(as_of)
     banded = alert_bands(spark, data_dir, as_of).checkpoint(eager=True)
-    found = sinks.commit_snapshot(alerts_from_bands(banded), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
+    found = sinks.store_result(alerts_from_bands(banded), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
     sinks.append_outbox(alert_outbox_rows(found, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)
     chart = banded.join(found.select("metric"), "metric", "left_semi")

@@ -51,7 +51,7 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store:
     root = store or shared_dir(spark, "report", source_tag(data_dir))
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
     stats = kpis.report_week_stats(spark, *_logs(spark, data_dir), as_of).checkpoint(eager=True)
-    rows = sinks.commit_snapshot(kpis.report_from_stats(stats, as_of), f"{root}/kpis/as_of={stamp}", REPORT_SCHEMA)
+    rows = sinks.store_result(kpis.report_from_stats(stats, as_of), f"{root}/kpis/as_of={stamp}", REPORT_SCHEMA)
     sinks.append_outbox(kpis.digest_text(rows, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)
     kpis.trends_from_stats(stats, as_of).write.mode("overwrite").parquet(f"{root}/trends/as_of={stamp}")

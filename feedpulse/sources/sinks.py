@@ -69,6 +69,13 @@ def read_day_partitions(spark: SparkSession, table_path: str, schema: T.StructTy
     return conform(df, schema)
 
 
+def store_result(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Write a run's result to ``path`` (replacing an earlier run's) and return
+    it read back, so that what a job reports is exactly what it stored."""
+    conform(df, schema).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 # --------------------------------------------------------------------------
 # Append-only tables
 # --------------------------------------------------------------------------

@@ -103,11 +103,15 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        rows = bucket_metrics(batch).checkpoint(eager=True)
-        rows.write.mode("overwrite").parquet(f"{metrics_path}/batch_id={batch_id}")
+        # Each step reads back what the previous one wrote, so the batch's
+        # input is computed once and every output is on shared storage
+        # before the next step uses it.
+        rows_path, found_path = f"{metrics_path}/batch_id={batch_id}", f"{alerts_path}/batch_id={batch_id}"
+        bucket_metrics(batch).write.mode("overwrite").parquet(rows_path)
+        rows = spark.read.schema(schemas.INTRADAY).parquet(rows_path)
         history = spark.read.schema(schemas.INTRADAY).parquet(metrics_path).select(*schemas.INTRADAY.fieldNames())
-        found = judge_buckets(history, rows).checkpoint(eager=True)
-        found.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+        judge_buckets(history, rows).write.mode("overwrite").parquet(found_path)
+        found = spark.read.schema(ALERT_SCHEMA).parquet(found_path)
         texts = found.select(
             F.lit("ops-alerts").alias("channel"), F.lit("alert").alias("kind"),
             (F.col("ts") + clock.interval(BUCKET_LENGTH)).alias("as_of"), "metric",
