@@ -20,6 +20,7 @@ from feedpulse import schemas
 from feedpulse.operators import quality
 from feedpulse.session import shared_dir, source_tag
 from feedpulse.streaming import sources
+from feedpulse.streaming.sources import STATE_LAYOUT
 
 FEED_COLUMNS = [f.name for f in schemas.FEED_ACTIONS.fields]
 MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE_ACTIONS.fields]
@@ -64,7 +65,7 @@ def read_quarantine(spark: SparkSession, root: str, columns: list[str]) -> DataF
 def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the feed log of a data folder into the clean table and
     quarantine; returns the clean feed table."""
-    root = store or shared_dir(spark, "streams", source_tag(data_dir), "feed_ingest")
+    root = store or shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), "feed_ingest")
     run_feed_ingest(spark, data_dir, root, "feed_actions*.parquet")
     return read_clean(spark, root, FEED_COLUMNS)
 
@@ -72,6 +73,6 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = N
 def message_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the message log of a data folder into the clean table and
     quarantine; returns the clean message table."""
-    root = store or shared_dir(spark, "streams", source_tag(data_dir), "message_ingest")
+    root = store or shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), "message_ingest")
     run_message_ingest(spark, data_dir, root, "message_actions*.parquet")
     return read_clean(spark, root, MESSAGE_COLUMNS)

@@ -33,6 +33,7 @@ from feedpulse.plans.defaults import DEFAULT_LATENESS
 from feedpulse.session import shared_dir, source_tag
 from feedpulse.sources import sinks
 from feedpulse.streaming import clock, sources
+from feedpulse.streaming.sources import STATE_LAYOUT
 
 BUCKET_LENGTH = "15 minutes"
 ALERT_COLUMNS = ["metric", "ts", "value", "up", "low", "deviation"]
@@ -128,7 +129,7 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
 
 
 def _root(spark: SparkSession, data_dir: str, lateness: str) -> str:
-    return shared_dir(spark, "streams", source_tag(data_dir), f"intraday_{clock.seconds(lateness)}")
+    return shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), f"intraday_{clock.seconds(lateness)}")
 
 
 def stream_intraday_metrics(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
