@@ -9,8 +9,10 @@ a rerun of the same job does to it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,17 +83,15 @@ def store_result(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _table_name(path: str) -> str:
-    import hashlib
     return "feedpulse_t_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> str:
-    """Register a Parquet table at ``path`` with declared types; if the folder
-    holds no table yet, an empty one with that schema is created.  Returns the
-    catalog name of the table."""
+    """Register a Parquet table at ``path`` with declared types, creating an
+    empty one if the folder holds none.  Returns the table's catalog name."""
     name = _table_name(path)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{path}'")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return name
 
 
@@ -116,7 +116,8 @@ def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     """The newest committed snapshot under ``root``, or None if there is none."""
     try:
         log = spark.read.parquet(f"{root}/{_VERSIONS}")
-    except Exception:  # no snapshot committed yet
+    except AnalysisException:
+        # The version log does not exist yet: nothing was ever committed.
         return None
     newest = log.agg(F.max("version")).first()[0]
     if newest is None:
