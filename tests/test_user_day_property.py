@@ -18,6 +18,8 @@ LANDED = dt.datetime(2025, 3, 31)
 TIMES = [dt.datetime(2025, 3, 28, 23, 59, 59), dt.datetime(2025, 3, 29, 0, 0), dt.datetime(2025, 3, 29, 12, 0),
          dt.datetime(2025, 3, 29, 23, 59, 59), dt.datetime(2025, 3, 30, 0, 0)]
 users = st.integers(1, 5)
+
+
 def maybe(strategy):
     return st.one_of(st.none(), strategy)
 
