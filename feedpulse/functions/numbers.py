@@ -29,17 +29,20 @@ def round_half_even(c, digits: int) -> Column:
 
 def fixed2(c, null_text: str = "n/a") -> Column:
     """Text with exactly two decimals after rounding half to even; NULL prints
-    as ``null_text``."""
-    return F.coalesce(F.format_string("%.2f", round_half_even(c, 2)), F.lit(null_text))
+    as ``null_text``.  (The formatter itself would print a NULL as 'nu': the
+    precision cuts the word 'null' to two characters.)"""
+    value = _col(c)
+    return F.when(value.isNull(), F.lit(null_text)).otherwise(F.format_string("%.2f", round_half_even(value, 2)))
 
 
 def shortest_decimal(c, digits: int = 2, null_text: str = "n/a") -> Column:
     """Shortest decimal text of a value rounded to ``digits`` decimals,
     keeping at least one digit after the point (0.2, 0.33, 1.0)."""
-    fixed = F.format_string(f"%.{digits}f", round_half_even(c, digits))
+    value = _col(c)
+    fixed = F.format_string(f"%.{digits}f", round_half_even(value, digits))
     trimmed = F.regexp_replace(fixed, "0+$", "")
     text = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.coalesce(text, F.lit(null_text))
+    return F.when(value.isNull(), F.lit(null_text)).otherwise(text)
 
 
 def integer_text(c) -> Column:

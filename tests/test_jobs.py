@@ -86,3 +86,28 @@ def test_ingest_accounts_for_every_row(spark, sf001):
     assert clean + quarantined == tables.feed_actions(spark, sf001).count()
     ingest.load_feed_log(spark, sf001, store=store)
     assert ingest.read_clean(spark, root, ingest.FEED_COLUMNS).count() == clean
+
+
+EMPTY_AS_OF = "2031-01-05 10:00:00"  # far past the logs: every period is empty
+
+
+def test_jobs_on_a_period_without_rows(spark, sf001):
+    assert user_day.user_day_daily_load(spark, sf001, EMPTY_AS_OF, store=fresh(), export=fresh()).count() == 0
+    assert alerts.alert_check(spark, sf001, EMPTY_AS_OF, store=fresh()).count() == 0
+    assert alerts.alert_bands(spark, sf001, EMPTY_AS_OF).count() == 0
+    rows = {r.metric: (r.value, r.week_ago) for r in report.daily_report(spark, sf001, EMPTY_AS_OF, store=fresh())
+            .collect()}
+    assert rows["cr"] == (None, None) and rows["views"] == (0.0, 0.0) and len(rows) == 6
+    assert [r.users for r in report.dau(spark, sf001, EMPTY_AS_OF).collect()] == [0, 0, 0, 0]
+    text = report.daily_digest(spark, sf001, EMPTY_AS_OF).first().text
+    assert "CR: n/a (n/a)" in text and "Views: 0 (0)" in text
+
+
+def test_daily_load_empties_a_day_that_lost_its_rows(spark, sf001):
+    store = fresh()
+    user_day.user_day_daily_load(spark, sf001, store=store, export=fresh())
+    # The same day recomputed from logs that no longer hold it must not keep the old rows.
+    empty_logs = fresh()
+    for name, schema in (("feed_actions", schemas.FEED_ACTIONS), ("message_actions", schemas.MESSAGE_ACTIONS)):
+        spark.createDataFrame([], schema).write.parquet(f"{empty_logs}/{name}.parquet")
+    assert user_day.user_day_daily_load(spark, empty_logs, store=store, export=fresh()).count() == 0
