@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="feedpulse", description="Run one feedpulse job.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir", help="folder holding the app's Parquet tables")
-    parser.add_argument("--as-of", help="reference instant, e.g. '2025-03-30 14:50:00'")
+    parser.add_argument("--as-of", help="run instant, e.g. '2025-03-30 14:50:00'")
     parser.add_argument("--start", help="range start (instant or date, by job)")
     parser.add_argument("--end", help="range end (instant or date, by job)")
     parser.add_argument("--output", help="write the returned rows here as Parquet")

@@ -1,6 +1,6 @@
 """Calendar and clock helpers.
 
-Every job takes its reference instant ``as_of`` as a parameter instead of
+Every job takes its run instant ``as_of`` as a parameter instead of
 reading a wall clock, so a rerun of yesterday's job computes yesterday's
 numbers.  Day and bucket filters are written as half-open ranges on the raw
 timestamp column, which Spark pushes into the Parquet scan as min/max
