@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timeframes import date_lit, on_days
+from feedpulse.functions.timeframes import on_days
 
 LIKE = "like"
 VIEW = "view"

@@ -10,7 +10,6 @@ what they stored, read back from the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.timeframes import report_day
