@@ -41,3 +41,20 @@ def test_no_python_and_no_single_partition(spark, sf001, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
     assert "SinglePartition" not in plan
+
+
+def _bottom_aggregate(plan: str) -> str:
+    """The aggregate operator closest to the scan (the last one printed)."""
+    kinds = ("SortAggregate", "ObjectHashAggregate", "HashAggregate")
+    positions = {k: plan.rfind(k) for k in kinds}
+    if positions["HashAggregate"] >= 0 and positions["HashAggregate"] == positions["ObjectHashAggregate"] + 6:
+        positions["HashAggregate"] = -1
+    return max(positions, key=positions.get)
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: user_day.user_day_rows(s, d, "2025-03-29", "2025-03-29"),
+    user_day.feed_per_user, user_day.sent_per_user, report.daily_report_rows, alerts.alert_history,
+])
+def test_raw_rows_meet_a_hash_aggregate(spark, sf001, job):
+    assert _bottom_aggregate(plan_of(job(spark, sf001))) == "HashAggregate"
