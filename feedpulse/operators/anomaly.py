@@ -86,18 +86,22 @@ def bands(series: DataFrame, keys: list[str], smoothing: str = CENTRED, metric_c
         if p not in distinct:
             distinct.append(p)
 
-    staged = series
+    # Three projections, one per stage: windows over windows need the inner
+    # result materialised as a column first.
+    quartiles = {}
     for i, p in enumerate(distinct):
-        q25, q75 = _band_columns(value, window, p)
-        staged = staged.withColumn(f"_q25_{i}", q25).withColumn(f"_q75_{i}", q75)
+        quartiles[f"_q25_{i}"], quartiles[f"_q75_{i}"] = _band_columns(value, window, p)
+    fences = {}
     for i, p in enumerate(distinct):
         iqr = F.col(f"_q75_{i}") - F.col(f"_q25_{i}")
-        staged = (staged.withColumn(f"_rup_{i}", F.col(f"_q75_{i}") + F.lit(p.a) * iqr)
-                  .withColumn(f"_rlow_{i}", F.col(f"_q25_{i}") - F.lit(p.a) * iqr))
+        fences[f"_rup_{i}"] = F.col(f"_q75_{i}") + F.lit(p.a) * iqr
+        fences[f"_rlow_{i}"] = F.col(f"_q25_{i}") - F.lit(p.a) * iqr
+    smoothed = {}
     for i, p in enumerate(distinct):
         frame = _smoothing_frame(window, p, smoothing)
-        staged = (staged.withColumn(f"_up_{i}", F.avg(f"_rup_{i}").over(frame))
-                  .withColumn(f"_low_{i}", F.avg(f"_rlow_{i}").over(frame)))
+        smoothed[f"_up_{i}"] = F.avg(f"_rup_{i}").over(frame)
+        smoothed[f"_low_{i}"] = F.avg(f"_rlow_{i}").over(frame)
+    staged = series.withColumns(quartiles).withColumns(fences).withColumns(smoothed)
 
     def pick(name: str) -> Column:
         expr = F.col(f"_{name}_{distinct.index(default)}")
@@ -105,9 +109,8 @@ def bands(series: DataFrame, keys: list[str], smoothing: str = CENTRED, metric_c
             expr = F.when(cond, F.col(f"_{name}_{distinct.index(p)}")).otherwise(expr)
         return expr
 
-    out = (staged.withColumn("q25", pick("q25")).withColumn("q75", pick("q75"))
-           .withColumn("iqr", F.col("q75") - F.col("q25"))
-           .withColumn("up", pick("up")).withColumn("low", pick("low")))
+    out = staged.withColumns({"q25": pick("q25"), "q75": pick("q75"), "up": pick("up"), "low": pick("low")})
+    out = out.withColumn("iqr", F.col("q75") - F.col("q25"))
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
