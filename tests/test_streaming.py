@@ -70,3 +70,30 @@ def test_restarts_match_batch(spark, landing, data_root):
                 user_day.STREAM_USER_DAY_SQL)
     assert_same(spark.read.parquet(f"{roots['dau']}/dau").select("service", "date", "users"), con,
                 user_day.STREAM_DAU_SQL)
+
+
+def test_disorder_allowance_keeps_late_files(spark, data_root):
+    """Files landing out of order count in full when the disorder allowance
+    covers the gap; days close that much later."""
+    source = os.path.join(data_root, "sf0.001")
+    folder, root = fresh(), fresh()
+    pieces = {}
+    for name in ("feed_actions", "message_actions"):
+        table = pq.read_table(os.path.join(source, f"{name}.parquet")).sort_by("ingested_at")
+        step = -(-table.num_rows // PARTS)
+        pieces[name] = [table.slice(i * step, step) for i in range(PARTS)]
+    for i in (1, 0, 2):  # the first part lands after the second
+        for name, parts in pieces.items():
+            pq.write_table(parts[i], os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        time.sleep(1.1)
+        daily.run_user_day_stream(spark, folder, root, "feed_actions*", "message_actions*", disorder="20 days")
+    got = spark.read.parquet(f"{root}/user_day").select(*USER_DAY.fieldNames())
+    con = duck(source)
+    # Days are final once every log has landed past their close plus the allowance.
+    closed = con.execute("""
+        SELECT least((SELECT max(ingested_at) FROM feed_actions), (SELECT max(ingested_at) FROM message_actions))
+               - INTERVAL 20 DAY""").fetchone()[0]
+    final = f"""SELECT * FROM ({user_day.STREAM_USER_DAY_SQL})
+                WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL 2 HOUR < TIMESTAMP '{closed}'"""
+    assert got.count() > 0
+    assert_same(got, con, final)
