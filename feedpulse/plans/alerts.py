@@ -16,7 +16,7 @@ from feedpulse import schemas
 from feedpulse.functions.timeframes import as_datetime, ntz
 from feedpulse.operators import anomaly, approx, intraday
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
-from feedpulse.session import shared_dir, source_tag
+from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 SERIES_KEYS = ["metric", "segment"]
@@ -88,7 +88,7 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     root = store or shared_dir(spark, "alerts", source_tag(data_dir))
     stamp = _stamp(as_of)
-    banded = alert_bands(spark, data_dir, as_of).checkpoint(eager=True)
+    banded = reliable_checkpoint(alert_bands(spark, data_dir, as_of))
     found = sinks.store_result(alerts_from_bands(banded), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
     sinks.append_outbox(alert_outbox_rows(found, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)

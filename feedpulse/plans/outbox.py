@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse import schemas
 from feedpulse.plans import alerts, report
 from feedpulse.plans.defaults import DEFAULT_AS_OF
-from feedpulse.session import shared_dir, source_tag
+from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 
@@ -35,7 +35,7 @@ def outbox_append(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, outbo
     rerun with the same as_of adds nothing.
     """
     pending = sinks.not_posted(run_candidates(spark, data_dir, as_of), tables.sent_messages(spark, data_dir))
-    pending = sinks.conform(pending, schemas.OUTBOX).checkpoint(eager=True)
+    pending = reliable_checkpoint(sinks.conform(pending, schemas.OUTBOX))
     sinks.append_outbox(pending, outbox or outbox_path(spark, data_dir), schemas.OUTBOX)
     return pending
 

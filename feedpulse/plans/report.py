@@ -17,7 +17,7 @@ from feedpulse import schemas
 from feedpulse.functions.timeframes import as_datetime
 from feedpulse.operators import approx, kpis
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
-from feedpulse.session import shared_dir, source_tag
+from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 
@@ -50,7 +50,7 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store:
     """
     root = store or shared_dir(spark, "report", source_tag(data_dir))
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
-    stats = kpis.report_week_stats(spark, *_logs(spark, data_dir), as_of).checkpoint(eager=True)
+    stats = reliable_checkpoint(kpis.report_week_stats(spark, *_logs(spark, data_dir), as_of))
     rows = sinks.store_result(kpis.report_from_stats(stats, as_of), f"{root}/kpis/as_of={stamp}", REPORT_SCHEMA)
     sinks.append_outbox(kpis.digest_text(rows, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)

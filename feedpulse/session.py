@@ -75,3 +75,16 @@ def source_tag(path: str) -> str:
     """A short stable tag of an input location, so jobs over different inputs
     keep their outputs and stream state apart."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    If the SparkContext has no checkpoint folder yet but the session names one
+    in ``spark.checkpoint.dir``, that folder is used; otherwise this raises, as
+    :func:`checkpoint_root` does.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

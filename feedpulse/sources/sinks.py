@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.timeframes import as_date, date_range
+from feedpulse.session import reliable_checkpoint
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -188,6 +189,6 @@ def append_outbox(pending: DataFrame, outbox_path: str, schema: T.StructType) ->
     new_rows = not_posted(conform(pending, schema), spark.table(name))
     # The anti-join reads the table it appends to; materialise the new rows
     # through a checkpoint so the write does not re-read its own output.
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = reliable_checkpoint(new_rows)
     new_rows.write.insertInto(name)
     spark.catalog.refreshTable(name)
