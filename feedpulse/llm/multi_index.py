@@ -101,6 +101,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     # Cells of one first centroid are searched together; a large group is cut into blocks.
     blocks = np.maximum(1, -(-sizes.sum(axis=1) // ENTRY_BLOCK))
 
+    # A few more than the share, so that a small table is searched in full.
+    wanted = share * count + 10 * neighbours
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = directions(matrix(batch.column(1)))
@@ -108,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
             rows, groups, parts, masks = [], [], [], []
             for row in range(batch.num_rows):
                 mask: dict[int, int] = {}
-                for a, b in visited_cells(first[row], second[row], sizes, share * count):
+                for a, b in visited_cells(first[row], second[row], sizes, wanted):
                     mask[a] = mask.get(a, 0) | 1 << b
                 for a, bits in mask.items():
                     for part in range(blocks[a]):
