@@ -41,11 +41,11 @@ def typed(stored: DataFrame) -> DataFrame:
     """Row for row into the typed schema: '123' and '123.0' both give 123,
     dates parse as YYYY-MM-DD, out-of-range or malformed values become NULL
     and the row stays."""
-    user_id = F.regexp_replace(F.col("user_id"), r"\.0$", "")
-    digits = user_id.rlike(r"^[0-9]+$")
+    user_id = F.regexp_replace(F.col("user_id"), r"\.0\z", "")
+    digits = user_id.rlike(r"^[0-9]+\z")
     return stored.select(
         F.when(digits, user_id.try_cast("bigint")).alias("user_id"),
-        F.when(F.col("event_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.when(F.col("event_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date(F.col("event_date"), "yyyy-MM-dd")).alias("event_date"),
         F.col("gender").try_cast("int").alias("gender"),
         F.col("age").try_cast("int").alias("age"),

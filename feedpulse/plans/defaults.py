@@ -12,3 +12,4 @@ DEFAULT_FIRST_DAY = "2025-03-01"
 DEFAULT_LAST_DAY = "2025-03-30"
 DEFAULT_UPSERT_LAST_DAY = "2025-03-03"
 DEFAULT_LATENESS = "2 hours"
+DEFAULT_DISORDER = "1 hour"

@@ -26,10 +26,10 @@ MESSAGE_COLUMNS = [f.name for f in schemas.MESSAGE_ACTIONS.fields]
 
 def write_routed(routed: DataFrame, root: str) -> None:
     """Write routed rows in one pass: ``root/table=clean`` and
-    ``root/table=quarantine``, each partitioned by event date.  Only the
-    (table, day) partitions present in the input are replaced."""
+    ``root/table=quarantine``, each partitioned by event date.  The whole
+    earlier load is replaced, so days that have left the input go as well."""
     (sinks.rebalance_by(routed, "table", "event_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("table", "event_date").parquet(root))
 
 

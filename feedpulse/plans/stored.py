@@ -4,7 +4,8 @@ de-duplication, slices as stored, the append-only load and the day upsert.
 The stored table is read from ``user_day_loaded`` in the data folder.  Jobs
 that change it never write in place: de-duplication and the upsert commit a
 new snapshot (see :func:`feedpulse.sources.sinks.commit_snapshot`) under
-``store``, and later runs start from the newest snapshot there.
+``store``.  Every run starts from the table as it is now, never from an
+earlier run's snapshot.
 """
 
 from __future__ import annotations
@@ -16,16 +17,10 @@ from feedpulse.functions.timeframes import date_range, report_day
 from feedpulse.operators import activity, slices, stored
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_UPSERT_LAST_DAY
 from feedpulse.plans.user_day import export_slices, user_day_rows, user_day_sql
-from feedpulse.session import shared_dir, source_tag
+from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 
-def _current(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """The newest committed snapshot under ``root``, else the table as loaded."""
-    latest = sinks.latest_snapshot(spark, root, schemas.USER_DAY_STORED)
-    return latest if latest is not None else tables.user_day_loaded(spark, data_dir)
-
-
 def user_day_loaded_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored day: rows, distinct rows, users, split users, '.0' ids."""
     return stored.audit(tables.user_day_loaded(spark, data_dir))
@@ -39,7 +34,7 @@ def user_day_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_day_dedupe(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the stored table without exact repeated rows, as a new snapshot."""
     root = store or shared_dir(spark, "user_day_dedupe", source_tag(data_dir))
-    result = stored.dedupe(_current(spark, data_dir, root))
+    result = stored.dedupe(tables.user_day_loaded(spark, data_dir))
     return sinks.commit_snapshot(result, root, schemas.USER_DAY_STORED)
 
 
@@ -61,7 +56,7 @@ def slice_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_slices_all(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """All three slices of the stored table in one pass; each dimension is also
     written as a tab-separated folder with a header row."""
-    result = slices.slices_long(tables.user_day_loaded(spark, data_dir))
+    result = reliable_checkpoint(slices.slices_long(tables.user_day_loaded(spark, data_dir)))
     export_slices(result, export or shared_dir(spark, "loaded_slices", source_tag(data_dir)))
     return result
 
@@ -93,7 +88,7 @@ def user_day_upsert(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_
     ones, keep all other rows exactly, and commit the result as one new
     snapshot; a failed run leaves the current snapshot as it was."""
     root = store or shared_dir(spark, "user_day_upsert", source_tag(data_dir))
-    current = _current(spark, data_dir, root)
+    current = tables.user_day_loaded(spark, data_dir)
     fresh = stored.to_stored(user_day_rows(spark, data_dir, first_day, last_day))
     merged = stored.replace_days(current, fresh, date_range(first_day, last_day))
     return sinks.commit_snapshot(merged, root, schemas.USER_DAY_STORED)

@@ -10,12 +10,13 @@ what they stored, read back from the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.timeframes import report_day
 from feedpulse.operators import activity, slices
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
-from feedpulse.session import shared_dir, source_tag
+from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 
@@ -68,7 +69,7 @@ def user_day_daily_load(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     table = _store(spark, data_dir, "user_day", store)
     sinks.replace_days(user_day_rows(spark, data_dir, d, d), table, d, d)
     stored = sinks.read_day_partitions(spark, table, schemas.USER_DAY, d, d)
-    export_slices(slices.slices_long(stored), export or f"{table}_slices/event_date={d.isoformat()}")
+    export_slices(reliable_checkpoint(slices.slices_long(stored)), export or f"{table}_slices/event_date={d.isoformat()}")
     return stored
 
 
@@ -83,9 +84,13 @@ def user_day_backfill(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRS
 
 def export_slices(long_slices: DataFrame, folder: str) -> None:
     """Write a long slice table as one tab-separated folder per dimension
-    (``folder/dimension=gender``, ``=os``, ``=age``), each file with a header
-    row, in a single job."""
-    long_slices.write.mode("overwrite").partitionBy("dimension").options(**sinks.TSV_OPTIONS).csv(folder)
+    (``folder/dimension=gender``, ``=os``, ``=age``), each file with a header row.
+
+    All three folders are replaced every time; a period without rows leaves
+    headers only.  The table is read three times, so pass a stored one."""
+    for dimension in schemas.ATTRIBUTES:
+        rows = long_slices.where(F.col("dimension") == dimension).drop("dimension")
+        sinks.write_tsv(rows, f"{folder}/dimension={dimension}")
 
 
 def user_day_slices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -93,7 +98,7 @@ def user_day_slices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """D's user-day rows summed by gender, by OS and by exact age in one pass;
     each slice is also exported as a tab-separated folder."""
     d = report_day(as_of)
-    result = slices.slices_long(user_day_rows(spark, data_dir, d, d))
+    result = reliable_checkpoint(slices.slices_long(user_day_rows(spark, data_dir, d, d)))
     folder = export or shared_dir(spark, "user_day_slices", source_tag(data_dir), d.isoformat())
     export_slices(result, folder)
     return result

@@ -32,18 +32,18 @@ PARSED_COLUMNS = ["response_id", "line_no", "kind", "user_id", "event_date", "ge
 
 def _unsigned_long(text: Column) -> Column:
     """Decimal digits that fit a 64-bit integer column, else NULL."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def _optional_int(text: Column) -> tuple[Column, Column]:
     """(value, ok) for a field that is digits fitting an int or the NULL token."""
-    value = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    value = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
     ok = (text == F.lit(NULL_TOKEN)) | value.isNotNull()
     return value, ok
 
 
 def _date(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def unescape(text: Column) -> Column:
@@ -67,7 +67,7 @@ def _header_verdicts(lines: DataFrame) -> DataFrame:
 def classify_lines(export_lines: DataFrame) -> DataFrame:
     """Every line with its body kind (NULL if unusable), its typed fields and
     ``status``: 'header', 'empty', 'row', or a reject reason."""
-    lines = export_lines.withColumn("text", F.regexp_replace("line", "\r$", ""))
+    lines = export_lines.withColumn("text", F.regexp_replace("line", r"\r\z", ""))
     with_kind = lines.join(_header_verdicts(lines), "response_id", "left")
     fields = F.split(F.col("text"), "\t", -1)
     n = F.size(fields)

@@ -146,8 +146,9 @@ def commit_snapshot(df: DataFrame, root: str, schema: T.StructType) -> DataFrame
 # Tab-separated text
 # --------------------------------------------------------------------------
 
-# Tab-separated text with a header row; NULL travels as \N.
-TSV_OPTIONS = {"sep": "\t", "header": "true", "nullValue": "\\N", "escapeQuotes": "true"}
+# Tab-separated text with a header row; NULL travels as \N, and spaces at the edges are kept.
+TSV_OPTIONS = {"sep": "\t", "header": "true", "nullValue": "\\N", "escapeQuotes": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_tsv(df: DataFrame, path: str) -> None:

@@ -66,7 +66,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = N
     """Stream the feed log of a data folder into the clean table and
     quarantine; returns the clean feed table."""
     root = store or shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), "feed_ingest")
-    run_feed_ingest(spark, data_dir, root, "feed_actions*.parquet")
+    run_feed_ingest(spark, data_dir, root, sources.FEED_TABLE)
     return read_clean(spark, root, FEED_COLUMNS)
 
 
@@ -74,5 +74,5 @@ def message_stream_ingest(spark: SparkSession, data_dir: str, store: str | None
     """Stream the message log of a data folder into the clean table and
     quarantine; returns the clean message table."""
     root = store or shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), "message_ingest")
-    run_message_ingest(spark, data_dir, root, "message_actions*.parquet")
+    run_message_ingest(spark, data_dir, root, sources.MESSAGE_TABLE)
     return read_clean(spark, root, MESSAGE_COLUMNS)

@@ -29,7 +29,7 @@ from feedpulse import schemas
 from feedpulse.functions.numbers import ratio
 from feedpulse.functions.timeframes import bucket_start, hour_minute
 from feedpulse.operators import anomaly, intraday
-from feedpulse.plans.defaults import DEFAULT_LATENESS
+from feedpulse.plans.defaults import DEFAULT_DISORDER, DEFAULT_LATENESS
 from feedpulse.session import shared_dir, source_tag
 from feedpulse.sources import sinks
 from feedpulse.streaming import clock, sources
@@ -48,7 +48,7 @@ ALERT_SCHEMA = T.StructType([
 
 
 def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = DEFAULT_LATENESS,
-                         disorder: str = "0 seconds") -> DataFrame:
+                         disorder: str = DEFAULT_DISORDER) -> DataFrame:
     """Level one: (evt, ts, service, user_id, n, views, likes) per closed bucket."""
     delay = clock.delay_text(BUCKET_LENGTH, lateness, disorder)
     parts = []
@@ -91,7 +91,7 @@ def judge_buckets(history: DataFrame, new_buckets: DataFrame) -> DataFrame:
 
 def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob: str | None = None,
                         message_glob: str | None = None, lateness: str = DEFAULT_LATENESS,
-                        disorder: str = "0 seconds", outbox: str | None = None,
+                        disorder: str = DEFAULT_DISORDER, outbox: str | None = None,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the metrics-and-alerts stream over everything available now (or
     continuously when ``available_now`` is False, returning the query)."""
@@ -124,7 +124,7 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
               .option("checkpointLocation", f"{root}/_checkpoint"))
     if not available_now:
         return writer.trigger(processingTime="1 minute").start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+    sources.finish(writer.trigger(availableNow=True).start())
     return None
 
 
@@ -136,7 +136,7 @@ def stream_intraday_metrics(spark: SparkSession, data_dir: str, lateness: str =
     """Run the intraday stream over a data folder's logs and return every
     bucket row emitted so far."""
     root = _root(spark, data_dir, lateness)
-    run_intraday_stream(spark, data_dir, root, "feed_actions*.parquet", "message_actions*.parquet", lateness)
+    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness)
     return spark.read.schema(schemas.INTRADAY).parquet(f"{root}/metrics").select(*schemas.INTRADAY.fieldNames())
 
 
@@ -144,5 +144,5 @@ def stream_alerts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LA
     """Run the intraday stream over a data folder's logs and return every
     alert raised so far."""
     root = _root(spark, data_dir, lateness)
-    run_intraday_stream(spark, data_dir, root, "feed_actions*.parquet", "message_actions*.parquet", lateness)
+    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts").select(*ALERT_COLUMNS)

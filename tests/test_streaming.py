@@ -72,6 +72,28 @@ def test_restarts_match_batch(spark, landing, data_root):
                 user_day.STREAM_DAU_SQL)
 
 
+def test_streams_read_folders_of_part_files(spark, data_root):
+    source, folder = os.path.join(data_root, "sf0.001"), fresh()
+    for name in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    con = duck(source)
+    assert_same(daily.stream_dau(spark, folder), con, user_day.STREAM_DAU_SQL)
+    assert_same(stream_ingest.feed_stream_ingest(spark, folder, fresh()), con, ingest.FEED_LOG_INGEST_SQL)
+
+
+def test_rows_later_than_the_allowance_are_reported(spark, data_root):
+    folder, root = fresh(), fresh()
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "feed_actions.parquet")).sort_by("ingested_at")
+    other = pq.read_table(os.path.join(data_root, "sf0.001", "message_actions.parquet"))
+    pq.write_table(other, os.path.join(folder, "message_actions-0.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(half), os.path.join(folder, "feed_actions-0.parquet"))
+    daily.run_dau_stream(spark, folder, root, "feed_actions*", "message_actions*")
+    pq.write_table(table.slice(0, half), os.path.join(folder, "feed_actions-1.parquet"))
+    with pytest.raises(RuntimeError, match="counted rows arrived after"):
+        daily.run_dau_stream(spark, folder, root, "feed_actions*", "message_actions*")
+
+
 def test_disorder_allowance_keeps_late_files(spark, data_root):
     """Files landing out of order count in full when the disorder allowance
     covers the gap; days close that much later."""
