@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -31,6 +32,24 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class _NoWord(Exception):
+    """What follows a space is white space or nothing, so that space begins no word."""
+
+
+class _Words(dict):
+    """Word -> ids of a space and the word."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise _NoWord
+        ids = self[word] = self._encode(" " + word)
+        return ids
+
+
 class TokenEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, adding no special tokens.
 
@@ -46,7 +65,7 @@ class TokenEncoder:
         self._merge = self._tokenizer.model.tokenize
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._spelling = _byte_spelling()
-        self._known: dict[str, bytes] = {}
+        self._known = _Words(self._encode)
         self._pieces: dict[str, bytes] = {}
 
     def _encode(self, part: str) -> bytes:
@@ -56,7 +75,10 @@ class TokenEncoder:
         pieces = _PIECE.findall(part)
         for piece in pieces:
             if piece not in self._pieces:
-                spelt = piece.encode().decode("latin-1").translate(self._spelling)
+                if piece.isascii():
+                    spelt = piece.replace(" ", self._spelling[32]).replace("\n", self._spelling[10])
+                else:
+                    spelt = piece.encode().decode("latin-1").translate(self._spelling)
                 self._pieces[piece] = array("I", [token.id for token in self._merge(spelt)]).tobytes()
         return b"".join([self._pieces[piece] for piece in pieces])
 
@@ -65,21 +87,16 @@ class TokenEncoder:
             return b""
         if any(special in text for special in self._special):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        known = self._known
-        first, *words = text.split(" ")
-        try:
-            return self._encode(first) + b"".join([known[word] for word in words])
-        except KeyError:
-            pass
-        if len(known) > _REMEMBERED:
-            known.clear()
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
         if len(self._pieces) > _REMEMBERED:
             self._pieces.clear()
-        if any(not word or word[0].isspace() for word in words):
+        first, *words = text.split(" ")
+        try:
+            return self._encode(first) + b"".join(map(self._known.__getitem__, words))
+        except _NoWord:
             first, *words = re.split(r" (?=\S)", text)
-        for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        return self._encode(first) + b"".join([known[word] for word in words])
+            return self._encode(first) + b"".join(map(self._known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
