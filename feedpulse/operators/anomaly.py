@@ -135,6 +135,37 @@ def verdicts(series: DataFrame, keys: list[str], metric_col: str = "metric") ->
     return banded.withColumn("is_alert", is_alert()).withColumn("deviation", deviation(keys))
 
 
+def backtest(series: DataFrame, keys: list[str], widths: list[int], windows: list[int]) -> DataFrame:
+    """How often each metric alerts with every band width ``a`` and history length ``n``.
+
+    ``keys`` begin with ``metric``.  Bands trail over n rows, over 2n for ratio metrics.  A mean of fences is
+    linear in the width, so the quartiles are averaged once per n and serve all widths.
+    Returns ``metric``, ``a``, ``n``, ``points`` (judged), ``alerts`` and ``segments`` (series with an alert).
+    """
+    window = Window.partitionBy(*keys).orderBy("ts")
+    quartiles, means = {}, {}
+    is_ratio = F.col("metric").isin(list(METRIC_PRESETS))
+    for n in windows:
+        quartiles[f"_q25_{n}"], quartiles[f"_q75_{n}"] = _band_columns(F.col("value"), window, Preset(0, n, 2 * n))
+        for q in ("q25", "q75"):
+            short, long = (F.avg(f"_{q}_{n}").over(window.rowsBetween(-k, 0)) for k in (n, 2 * n))
+            means[f"_mean_{q}_{n}"] = F.when(is_ratio, long).otherwise(short)
+    judged = series.withColumns(quartiles).withColumns(means)
+    counts = []
+    for n in windows:
+        low, up = F.col(f"_mean_q25_{n}"), F.col(f"_mean_q75_{n}")
+        counts.append(F.count(F.when(F.col("value").isNotNull(), up)).alias(f"points_{n}"))
+        for a in widths:
+            value = F.round("value", 9)
+            outside = (value > F.round(up + a * (up - low), 9)) | (value < F.round(low - a * (up - low), 9))
+            counts.append(F.count(F.when(outside, 1)).alias(f"alerts_{a}_{n}"))
+    settings = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(n).alias("n"), F.col(f"points_{n}").alias("points"),
+                                  F.col(f"alerts_{a}_{n}").alias("alerts")) for a in widths for n in windows])
+    return (judged.groupBy(*keys).agg(*counts).select("metric", F.inline(settings)).groupBy("metric", "a", "n")
+            .agg(F.sum("points").alias("points"), F.sum("alerts").alias("alerts"),
+                 F.count(F.when(F.col("alerts") > 0, 1)).alias("segments")))
+
+
 def latest_rows(series: DataFrame, keys: list[str], count: int = 1) -> DataFrame:
     """The ``count`` latest rows of every series, numbered ``rn`` from 1.
 

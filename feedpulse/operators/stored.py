@@ -9,7 +9,7 @@ back to it, without ever correcting a stored value on the way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -37,21 +37,49 @@ def audit(stored: DataFrame) -> DataFrame:
                  F.sum("dotted").cast("bigint").alias("dotted_ids")))
 
 
+def stored_user_id() -> Column:
+    """The stored id as a whole number, a trailing '.0' ignored; NULL if it is none."""
+    text = F.regexp_replace(F.col("user_id"), r"\.0\z", "")
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+
+
+def stored_event_date() -> Column:
+    """The stored YYYY-MM-DD text as a date; NULL if it is none."""
+    return F.when(F.col("event_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                  F.try_to_date(F.col("event_date"), "yyyy-MM-dd"))
+
+
 def typed(stored: DataFrame) -> DataFrame:
     """Row for row into the typed schema: '123' and '123.0' both give 123,
     dates parse as YYYY-MM-DD, out-of-range or malformed values become NULL
     and the row stays."""
-    user_id = F.regexp_replace(F.col("user_id"), r"\.0\z", "")
-    digits = user_id.rlike(r"^[0-9]+\z")
     return stored.select(
-        F.when(digits, user_id.try_cast("bigint")).alias("user_id"),
-        F.when(F.col("event_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-               F.try_to_date(F.col("event_date"), "yyyy-MM-dd")).alias("event_date"),
+        stored_user_id().alias("user_id"), stored_event_date().alias("event_date"),
         F.col("gender").try_cast("int").alias("gender"),
         F.col("age").try_cast("int").alias("age"),
         "os", *schemas.MEASURES)
 
 
+def is_usable() -> Column:
+    """The stored row names a user and a real day; 1970-01-01 stands for a lost one."""
+    return stored_user_id().isNotNull() & F.coalesce(stored_event_date() != F.lit("1970-01-01").cast("date"), F.lit(False))
+
+
+def merged_user_days(stored: DataFrame) -> DataFrame:
+    """One typed row per user and day of the usable stored rows.
+
+    A load puts each measure into one row only, so the largest value undoes repeats
+    and joins a user split over two rows.  Attributes are the smallest known ones of
+    the rows with feed events, else of the others; age 0 and an empty os are unknown.
+    """
+    on_feed = (F.col("likes") > 0) | (F.col("views") > 0)
+    known = {"gender": F.col("gender"), "age": F.when(F.col("age") != 0, F.col("age")),
+             "os": F.when(F.col("os") != "", F.col("os"))}
+    return (typed(stored.where(is_usable())).groupBy("user_id", "event_date")
+            .agg(*[F.coalesce(F.min(F.when(on_feed, c)), F.min(F.when(~on_feed, c))).alias(n) for n, c in known.items()],
+                 *[F.max(m).alias(m) for m in schemas.MEASURES]))
+
+
 def dedupe(stored: DataFrame) -> DataFrame:
     """One row per distinct stored row, all eleven columns compared exactly."""
     return stored.distinct()

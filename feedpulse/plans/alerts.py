@@ -172,8 +172,13 @@ def alert_daily_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 # ---------------------------------------------------------------- stored series
 
 def stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stored points of every (metric, segment) series."""
-    return tables.metric_series(spark, data_dir).dropDuplicates(["metric", "segment", "ts"])
+    """Distinct stored points of every (metric, segment) series.
+
+    Clustered by series first: that one shuffle serves both the removal of
+    repeats and the windows that follow.
+    """
+    points = tables.metric_series(spark, data_dir).repartition(*SERIES_KEYS)
+    return points.dropDuplicates(["metric", "segment", "ts"])
 
 
 def series_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +224,11 @@ def series_alert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "segment", "ts", "value", "up", "low", "is_alert", "deviation")
 
 
+def detector_backtest(spark: SparkSession, data_dir: str, widths=(2, 3, 4, 5), windows=(4, 7, 12)) -> DataFrame:
+    """Alerts each stored metric would have raised under many detector settings."""
+    return anomaly.backtest(stored_points(spark, data_dir), SERIES_KEYS, list(widths), list(windows))
+
+
 # SQL statements of the same results over the raw tables, for the default parameters.
 
 def intraday_sql(start: str, end: str) -> str:
@@ -367,3 +377,26 @@ SERIES_PREVIOUS_SQL = f"""
 SELECT metric, segment, ts, value, lag(value) OVER (PARTITION BY metric, segment ORDER BY ts) AS previous
 FROM ({_STORED})
 """
+
+
+def _backtest_sql() -> str:
+    parts = []
+    for n in (4, 7, 12):
+        frame = f"OVER (PARTITION BY metric, segment ORDER BY ts ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+        for a in (2, 3, 4, 5):
+            parts.append(f"""
+SELECT metric, {a} AS a, {n} AS n, count(*) FILTER (WHERE value IS NOT NULL AND up IS NOT NULL) AS points,
+       count(*) FILTER (WHERE {_ALERT_SQL}) AS alerts, count(DISTINCT segment) FILTER (WHERE {_ALERT_SQL}) AS segments
+FROM (SELECT *, CASE WHEN metric = 'cr' THEN avg(u) OVER w2 ELSE avg(u) OVER w1 END AS up,
+             CASE WHEN metric = 'cr' THEN avg(l) OVER w2 ELSE avg(l) OVER w1 END AS low
+      FROM (SELECT *, q75 + {a} * (q75 - q25) AS u, q25 - {a} * (q75 - q25) AS l
+            FROM (SELECT *, CASE WHEN count(value) {frame} = {n} THEN quantile_cont(value, 0.25) {frame} END AS q25,
+                         CASE WHEN count(value) {frame} = {n} THEN quantile_cont(value, 0.75) {frame} END AS q75
+                  FROM ({_STORED})))
+      WINDOW w1 AS (PARTITION BY metric, segment ORDER BY ts ROWS BETWEEN {n} PRECEDING AND CURRENT ROW),
+             w2 AS (PARTITION BY metric, segment ORDER BY ts ROWS BETWEEN {2 * n} PRECEDING AND CURRENT ROW))
+GROUP BY metric""")
+    return " UNION ALL ".join(parts)
+
+
+DETECTOR_BACKTEST_SQL = _backtest_sql()

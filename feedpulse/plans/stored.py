@@ -94,6 +94,19 @@ def user_day_upsert(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_
     return sinks.commit_snapshot(merged, root, schemas.USER_DAY_STORED)
 
 
+def user_day_migrate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Move the stored table to the typed one: one clean row per user and day.
+
+    Writes ``user_day``, partitioned by day, and ``quarantine``, the unusable rows exactly
+    as stored.  A rerun replaces both; the old table stays as it is.
+    """
+    root = store or shared_dir(spark, "user_day_migrate", source_tag(data_dir))
+    old = tables.user_day_loaded(spark, data_dir)
+    old.where(~stored.is_usable()).write.mode("overwrite").parquet(f"{root}/quarantine")
+    sinks.replace_table(stored.merged_user_days(old), f"{root}/user_day", "event_date")
+    return sinks.read_day_partitions(spark, f"{root}/user_day", schemas.USER_DAY)
+
+
 # SQL statements of the same results over the raw tables, for the default parameters.
 
 _SUMS = ", ".join(f"sum({m})::BIGINT AS {m}" for m in schemas.MEASURES)
@@ -150,3 +163,11 @@ UNION ALL {stored_rows_sql(user_day_sql('2025-03-01', '2025-03-03'))}
 
 
 USER_DAY_UPSERT_SQL = _upsert_sql()
+
+_BY_FEED = "coalesce(min({c}) FILTER (WHERE likes > 0 OR views > 0), min({c}) FILTER (WHERE NOT (likes > 0 OR views > 0)))"
+USER_DAY_MIGRATE_SQL = f"""
+SELECT user_id, event_date, {_BY_FEED.format(c='gender')} AS gender, {_BY_FEED.format(c='nullif(age, 0)')} AS age,
+       {_BY_FEED.format(c="nullif(os, '')")} AS os, {", ".join(f"max({m}) AS {m}" for m in schemas.MEASURES)}
+FROM ({USER_DAY_TYPED_SQL})
+WHERE user_id IS NOT NULL AND event_date <> DATE '1970-01-01' GROUP BY 1, 2
+"""

@@ -63,6 +63,12 @@ def replace_days(df: DataFrame, table_path: str, first_day, last_day, column: st
             empty.write.mode("overwrite").parquet(day_partition_path(table_path, day, column))
 
 
+def replace_table(df: DataFrame, table_path: str, column: str) -> None:
+    """Write a whole table partitioned by ``column``, replacing all that earlier runs stored."""
+    (rebalance_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(column).parquet(table_path))
+
+
 def read_day_partitions(spark: SparkSession, table_path: str, schema: T.StructType,
                         first_day=None, last_day=None, column: str = "event_date") -> DataFrame:
     """Read a day-partitioned table, pruned to a day range when given."""
