@@ -128,10 +128,11 @@ def is_alert() -> Column:
     return F.when(known, (v < low) | (v > up)).otherwise(F.lit(False))
 
 
-def verdicts(series: DataFrame, keys: list[str], metric_col: str = "metric") -> DataFrame:
+def verdicts(series: DataFrame, keys: list[str], metric_col: str = "metric",
+             presets: dict[str, Preset] | None = None) -> DataFrame:
     """Every row judged as if it were the latest: trailing bands, the verdict
     and the deviation from the previous row."""
-    banded = bands(series, keys, TRAILING, metric_col)
+    banded = bands(series, keys, TRAILING, metric_col, presets)
     return banded.withColumn("is_alert", is_alert()).withColumn("deviation", deviation(keys))
 
 

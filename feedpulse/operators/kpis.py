@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numbers import integer_text, ratio, round_half_even, shortest_decimal
@@ -152,13 +152,28 @@ def kpi_history(spark: SparkSession, feed: DataFrame, messages: DataFrame, first
     """
     first, last = as_date(first_day), as_date(last_day)
     stats = stats_for_range(spark, feed, messages, first - dt.timedelta(days=7), last)
-    long = _kpi_long(stats, 2)
-    current = long.where(F.col("date") >= date_lit(first))
-    previous = F.broadcast(long.select(F.date_add("date", 7).alias("date"), "metric",
-                                       F.col("value").alias("week_ago")))
-    joined = current.join(previous, ["date", "metric"], "left")
-    return _with_position(joined).select(F.col("date").alias("report_date"), "position", "metric",
-                                         "value", "week_ago")
+    # Each day's value serves two reports: its own and the one seven days later.
+    nothing = F.lit(None).cast("double")
+    uses = F.array(F.struct(F.col("date").alias("report_date"), F.col("value"), nothing.alias("week_ago")),
+                   F.struct(F.date_add("date", 7).alias("report_date"), nothing.alias("value"),
+                            F.col("value").alias("week_ago")))
+    rows = (_kpi_long(stats, 2).select("metric", F.inline(uses))
+            .where(F.col("report_date").between(date_lit(first), date_lit(last)))
+            .groupBy("report_date", "metric").agg(F.max("value").alias("value"), F.max("week_ago").alias("week_ago")))
+    return _with_position(rows).select("report_date", "position", "metric", "value", "week_ago")
+
+
+def report_label() -> Column:
+    """The digest's label of each report row."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in REPORT_LABELS.items() for x in pair]), F.col("metric"))
+
+
+def report_entry() -> Column:
+    """What the digest says of each report row: 'value (week_ago)'."""
+    def show(c):
+        return F.when(F.col("metric") == "cr", shortest_decimal(c, 2)).otherwise(integer_text(c))
+
+    return F.concat(show("value"), F.lit(" ("), show("week_ago"), F.lit(")"))
 
 
 def digest_text(report: DataFrame, as_of) -> DataFrame:
@@ -168,13 +183,7 @@ def digest_text(report: DataFrame, as_of) -> DataFrame:
     then 'Label: value (week_ago)' per metric, each line ended by a line feed.
     """
     d = report_day(as_of)
-    label = F.element_at(F.create_map(*[x for m in REPORT_METRICS
-                                        for x in (F.lit(m), F.lit(REPORT_LABELS[m]))]), F.col("metric"))
-
-    def show(c):
-        return F.when(F.col("metric") == "cr", shortest_decimal(c, 2)).otherwise(integer_text(c))
-
-    line = F.concat(label, F.lit(": "), show(F.col("value")), F.lit(" ("), show(F.col("week_ago")), F.lit(")\n"))
+    line = F.concat(report_label(), F.lit(": "), report_entry(), F.lit("\n"))
     head = f"Report for {d.isoformat()}:\nWeek-earlier values in brackets.\n\n"
     body = (report.select("position", line.alias("line"))
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))),

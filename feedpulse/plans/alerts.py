@@ -20,6 +20,7 @@ from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
 SERIES_KEYS = ["metric", "segment"]
+ALERT_CHANNEL = "ops-alerts"
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -51,9 +52,12 @@ def intraday_metrics_long(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return intraday.to_long(intraday_metrics(spark, data_dir, as_of))
 
 
-def alert_bands(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every live bucket's value with its centred smoothed band, for charts."""
-    banded = anomaly.bands(intraday_metrics_long(spark, data_dir, as_of), ["metric"], anomaly.CENTRED)
+def alert_bands(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                presets: dict[str, anomaly.Preset] | None = None) -> DataFrame:
+    """Every live bucket's value with its centred smoothed band, for charts.
+
+    ``presets`` gives single metrics their own detector settings."""
+    banded = anomaly.bands(intraday_metrics_long(spark, data_dir, as_of), ["metric"], anomaly.CENTRED, presets=presets)
     return banded.select("metric", "ts", "value", "q25", "q75", "iqr", "up", "low")
 
 
@@ -63,11 +67,12 @@ def judge_latest(banded: DataFrame, keys: list[str]) -> DataFrame:
     return anomaly.latest_rows(with_dev, keys).drop("rn")
 
 
-def alerts_from_bands(banded: DataFrame) -> DataFrame:
-    """One row per metric whose latest bucket lies outside its band, with text."""
+def alerts_from_bands(banded: DataFrame, suffix: str = "") -> DataFrame:
+    """One row per metric whose latest bucket lies outside its band, with text
+    that ends in ``suffix``, such as a link to a dashboard."""
     latest = judge_latest(banded, ["metric"]).where(F.col("is_alert"))
-    return latest.select("metric", "ts", "value", "up", "low", "deviation",
-                         anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")).alias("text"))
+    text = F.concat(anomaly.alert_text(F.col("metric"), F.col("value"), F.col("deviation")), F.lit(suffix))
+    return latest.select("metric", "ts", "value", "up", "low", "deviation", text.alias("text"))
 
 
 def live_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -77,7 +82,8 @@ def live_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                store: str | None = None) -> DataFrame:
+                store: str | None = None, outbox: str | None = None, channel: str = ALERT_CHANNEL,
+                suffix: str = "", presets: dict[str, anomaly.Preset] | None = None) -> DataFrame:
     """Judge the last closed bucket of each metric against its band.
 
     Returns one row per alerting metric with its text.  The texts are appended
@@ -88,10 +94,10 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     root = store or shared_dir(spark, "alerts", source_tag(data_dir))
     stamp = _stamp(as_of)
-    banded = reliable_checkpoint(alert_bands(spark, data_dir, as_of))
-    found = sinks.store_result(alerts_from_bands(banded), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
-    sinks.append_outbox(alert_outbox_rows(found, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
-                        schemas.OUTBOX)
+    banded = reliable_checkpoint(alert_bands(spark, data_dir, as_of, presets))
+    found = sinks.store_result(alerts_from_bands(banded, suffix), f"{root}/checks/as_of={stamp}", ALERT_SCHEMA)
+    sinks.append_outbox(alert_outbox_rows(found, as_of, channel),
+                        outbox or shared_dir(spark, "outbox", source_tag(data_dir)), schemas.OUTBOX)
     chart = banded.join(found.select("metric"), "metric", "left_semi")
     chart.write.mode("overwrite").parquet(f"{root}/charts/as_of={stamp}")
     return found
@@ -112,9 +118,9 @@ def _stamp(as_of) -> str:
     return as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
 
 
-def alert_outbox_rows(alerts: DataFrame, as_of) -> DataFrame:
-    """Outbox rows ('ops-alerts', 'alert', as_of, metric, text) for alert rows."""
-    return alerts.select(F.lit("ops-alerts").alias("channel"), F.lit("alert").alias("kind"),
+def alert_outbox_rows(alerts: DataFrame, as_of, channel: str = ALERT_CHANNEL) -> DataFrame:
+    """Outbox rows (channel, 'alert', as_of, metric, text) for alert rows."""
+    return alerts.select(F.lit(channel).alias("channel"), F.lit("alert").alias("kind"),
                          ntz(as_of).alias("as_of"), "metric", "text")
 
 
@@ -144,10 +150,11 @@ def intraday_metrics_range(spark: SparkSession, data_dir: str, start=DEFAULT_STA
     return intraday.intraday_metrics(*_logs(spark, data_dir), start, end)
 
 
-def alert_history(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def alert_history(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                  presets: dict[str, anomaly.Preset] | None = None) -> DataFrame:
     """The verdict every bucket of [start, end) gets when it is the latest."""
     series = intraday.to_long(intraday_metrics_range(spark, data_dir, start, end))
-    judged = anomaly.verdicts(series, ["metric"])
+    judged = anomaly.verdicts(series, ["metric"], presets=presets)
     return judged.select("metric", "ts", "value", "up", "low", "is_alert", "deviation")
 
 

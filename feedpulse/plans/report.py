@@ -10,7 +10,7 @@ tables for the default parameters; the test suite checks the jobs against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse import schemas
@@ -40,7 +40,8 @@ def daily_report_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return kpis.daily_report(spark, *_logs(spark, data_dir), as_of)
 
 
-def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None,
+                 outbox: str | None = None) -> DataFrame:
     """The six KPIs of D beside their week-earlier values.
 
     Also stores the run's digest text in the outbox (once per as_of) and the
@@ -52,7 +53,7 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store:
     stamp = as_datetime(as_of).strftime("%Y%m%dT%H%M%S")
     stats = reliable_checkpoint(kpis.report_week_stats(spark, *_logs(spark, data_dir), as_of))
     rows = sinks.store_result(kpis.report_from_stats(stats, as_of), f"{root}/kpis/as_of={stamp}", REPORT_SCHEMA)
-    sinks.append_outbox(kpis.digest_text(rows, as_of), shared_dir(spark, "outbox", source_tag(data_dir)),
+    sinks.append_outbox(kpis.digest_text(rows, as_of), outbox or shared_dir(spark, "outbox", source_tag(data_dir)),
                         schemas.OUTBOX)
     kpis.trends_from_stats(stats, as_of).write.mode("overwrite").parquet(f"{root}/trends/as_of={stamp}")
     return rows
@@ -104,6 +105,27 @@ def kpi_daily_history(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRS
     return kpis.kpi_history(spark, *_logs(spark, data_dir), first_day, last_day)
 
 
+def digest_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posted digest compared, KPI by KPI, with the report recomputed over today's logs.
+
+    A KPI's entry is what follows its label on the first line that begins with it.  The
+    recomputed values come from one history of the days the posted digests span.
+    """
+    posted = (tables.sent_messages(spark, data_dir).where(F.col("kind") == "digest")
+              .select("message_id", "as_of", F.date_sub(F.to_date("as_of"), 1).alias("report_date"), "text"))
+    first, last = posted.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is None:
+        first, last = DEFAULT_FIRST_DAY, DEFAULT_FIRST_DAY
+    history = kpis.kpi_history(spark, *_logs(spark, data_dir), first, last).select(
+        "report_date", "metric", F.concat(kpis.report_label(), F.lit(": ")).alias("label"),
+        kpis.report_entry().alias("recomputed"))
+    lines = F.filter(F.split("text", "\n", -1), lambda line: line.startswith(F.col("label")))
+    entry = F.get(F.transform(lines, lambda line: F.substr(line, F.length("label") + 1)), F.lit(0))
+    return (posted.join(history, "report_date").withColumn("posted", entry)
+            .select("message_id", "as_of", "report_date", "metric", "posted", "recomputed",
+                    F.coalesce(F.col("posted") == F.col("recomputed"), F.lit(False)).alias("matches")))
+
+
 # Shared SQL prelude: per-day aggregates of both logs over a calendar.
 _DAILY_SQL = """
 WITH cal AS (SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)),
@@ -180,6 +202,20 @@ SELECT 'kpi-daily' AS channel, 'digest' AS kind, TIMESTAMP '2025-03-30 14:50:00'
 FROM r
 """
 
+DIGEST_HISTORY_CHECK_SQL = _DAILY_SQL.format(first="2025-02-01", last="2025-04-30") + _KPI_LONG_SQL + f""",
+h AS (SELECT c.date AS report_date, c.metric, c.value, p.value AS week_ago,
+             CASE c.metric WHEN 'dau_messenger' THEN 'Messenger DAU: ' WHEN 'dau_feed' THEN 'Feed DAU: '
+                           WHEN 'likes' THEN 'Likes: ' WHEN 'views' THEN 'Views: ' WHEN 'cr' THEN 'CR: '
+                           ELSE 'Messages: ' END AS label
+      FROM k c JOIN k p ON p.metric = c.metric AND p.date = c.date - 7),
+e AS (SELECT message_id, as_of, report_date, h.metric,
+             substr(list_filter(string_split(text, chr(10)), lambda x: starts_with(x, label))[1], length(label) + 1) AS posted,
+             {_SHOW_SQL.format(v="value")} || ' (' || {_SHOW_SQL.format(v="week_ago")} || ')' AS recomputed
+      FROM (SELECT message_id, as_of, text FROM sent_messages WHERE kind = 'digest') s
+      JOIN h ON h.report_date = CAST(as_of AS DATE) - 1)
+SELECT *, coalesce(posted = recomputed, false) AS matches FROM e
+"""
+
 DAU_APPROX_EXACT_SQL = _DAILY_SQL.format(first="2025-03-01", last="2025-03-30") + """
 SELECT 'feed' AS service, date, dau_feed::DOUBLE AS users_estimate FROM s
 UNION ALL SELECT 'messenger', date, dau_messenger::DOUBLE FROM s

@@ -110,6 +110,8 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
         rows_path, found_path = f"{metrics_path}/batch_id={batch_id}", f"{alerts_path}/batch_id={batch_id}"
         bucket_metrics(batch).write.mode("overwrite").parquet(rows_path)
         rows = spark.read.schema(schemas.INTRADAY).parquet(rows_path)
+        if rows.isEmpty():  # no bucket closed, so there is nothing to judge
+            return
         history = spark.read.schema(schemas.INTRADAY).parquet(metrics_path).select(*schemas.INTRADAY.fieldNames())
         judge_buckets(history, rows).write.mode("overwrite").parquet(found_path)
         found = spark.read.schema(ALERT_SCHEMA).parquet(found_path)
@@ -132,11 +134,14 @@ def _root(spark: SparkSession, data_dir: str, lateness: str) -> str:
     return shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), f"intraday_{clock.seconds(lateness)}")
 
 
-def stream_intraday_metrics(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def stream_intraday_metrics(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS,
+                            disorder: str = DEFAULT_DISORDER) -> DataFrame:
     """Run the intraday stream over a data folder's logs and return every
-    bucket row emitted so far."""
+    bucket row emitted so far.  Files may arrive up to ``disorder`` out of landing
+    order; rows beyond that end the run with an error that counts them."""
     root = _root(spark, data_dir, lateness)
-    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness)
+    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness, disorder,
+                        shared_dir(spark, "outbox", source_tag(data_dir)))
     return spark.read.schema(schemas.INTRADAY).parquet(f"{root}/metrics").select(*schemas.INTRADAY.fieldNames())
 
 
@@ -144,5 +149,6 @@ def stream_alerts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LA
     """Run the intraday stream over a data folder's logs and return every
     alert raised so far."""
     root = _root(spark, data_dir, lateness)
-    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness)
+    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness,
+                        outbox=shared_dir(spark, "outbox", source_tag(data_dir)))
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts").select(*ALERT_COLUMNS)

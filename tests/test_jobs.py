@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.operators import anomaly
 from feedpulse.plans import alerts, ingest, report, stored, user_day
 from feedpulse.session import shared_dir, source_tag
 from feedpulse.sources import sinks, tables
@@ -111,3 +112,14 @@ def test_daily_load_empties_a_day_that_lost_its_rows(spark, sf001):
     for name, schema in (("feed_actions", schemas.FEED_ACTIONS), ("message_actions", schemas.MESSAGE_ACTIONS)):
         spark.createDataFrame([], schema).write.parquet(f"{empty_logs}/{name}.parquet")
     assert user_day.user_day_daily_load(spark, empty_logs, store=store, export=fresh()).count() == 0
+
+
+def test_alert_check_takes_channel_suffix_and_settings(spark, sf001):
+    outbox = fresh() + "/outbox"
+    # A negative width turns the band inside out, so every likes bucket with any spread alerts.
+    found = alerts.alert_check(spark, sf001, store=fresh(), outbox=outbox, channel="night-shift", suffix="\nsee charts",
+                               presets={"likes": anomaly.Preset(-50.0, 4, 8), "cr": anomaly.RATIO_PRESET}).collect()
+    assert "likes" in {row.metric for row in found}
+    texts = spark.read.parquet(outbox).collect()
+    assert {t.channel for t in texts} == {"night-shift"}
+    assert all(t.text.endswith("%\nsee charts") for t in texts)

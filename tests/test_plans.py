@@ -58,3 +58,11 @@ def _bottom_aggregate(plan: str) -> str:
 ])
 def test_raw_rows_meet_a_hash_aggregate(spark, sf001, job):
     assert _bottom_aggregate(plan_of(job(spark, sf001))) == "HashAggregate"
+
+
+def test_kpi_history_scans_each_log_once(spark, sf001):
+    assert plan_of(report.kpi_daily_history(spark, sf001)).count("FileScan parquet") == 2
+
+
+def test_stored_series_are_shuffled_once(spark, sf001):
+    assert plan_of(alerts.series_deviation(spark, sf001)).count("Exchange") == 1
