@@ -24,7 +24,8 @@ SPANS = {"dau": 1, "wau": 7, "mau": 30}
 DEFAULT_RUN_TIME = dt.time(19)
 
 
-def active_days(spark: SparkSession, data_dir: str, first_day, last_day) -> DataFrame:
+def active_days(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY,
+                last_day=DEFAULT_LAST_DAY) -> DataFrame:
     """One row per user and day with an event: ``user_id``, ``date``, ``feed``, ``messenger``.
 
     Any feed row makes a user active in the feed, a sent message in the messenger;
