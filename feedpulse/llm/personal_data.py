@@ -3,6 +3,8 @@
 One Aho-Corasick pass finds anchors: at-signs, plus signs, digits, URL schemes and words that
 announce an identifier.  From each anchor a small parser for that kind of data expands to
 the exact boundaries and validates what it found.  Text without anchors costs no more than the pass.
+Numbers with a space between them are read as one; if that one is no card or phone, the
+separate numbers inside it are tried.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.columnar import slices
 
-#: Base kinds, in the order they are reported, then the kinds that cues and schemes add.
+#: Base kinds, in the order they are reported, then the kinds that cues and schemes add, then cards and phones
+#: that stand directly beside other numbers.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "account")
+KINDS = (*BASE_KINDS, "login", "account", "inner_card", "inner_phone")
 
 #: Words before an identifier or secret; matched in lower case, capitalised and in capitals.
 CUES = ("account", "api_key", "apikey", "iban", "passport", "password", "passwd", "secret", "ssn", "token")
@@ -59,6 +62,40 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+def inner_cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Every card made of whole groups of digits inside a longer row of numbers.
+
+    Cards are written in groups of four digits or more, only the last may be shorter.  Cards
+    that overlap are all given, as any of them can be the real one.
+    """
+    groups = [match.span() for match in _DIGITS.finditer(text, start, end)]
+    for i, (first, _) in enumerate(groups):
+        digits = ""
+        for low, high in groups[i:]:
+            digits += text[low:high]
+            if len(digits) > 19:
+                break
+            if len(digits) >= 13 and passes_luhn(digits):
+                yield first, high
+            if high - low < 4:
+                break
+
+
+def inner_phone(text: str, start: int, end: int, others: list[int]) -> tuple[int, int] | None:
+    """The phone that begins a longer row of numbers, up to the first of ``others`` (where other
+    personal data begins) that leaves a whole phone, or else as long as a phone can be."""
+    count, longest = 0, None
+    for match in _DIGITS.finditer(text, start, end):
+        if count >= 9 and match.start() in others:
+            break
+        count += len(match[0])
+        if count > 15:
+            break
+        if count >= 9:
+            longest = start, match.end()
+    return longest
+
+
 class Finder:
     """Finds spans ``(kind, start, end)`` in code points, ends exclusive, by kind and then start."""
 
@@ -71,6 +108,8 @@ class Finder:
         spans: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
         # Where the last match of a kind ended, kept or not: matches of a kind never overlap.
         done = dict.fromkeys((*KINDS, "key"), 0)
+        # Matches with too many digits for one card or phone, or with a wrong check digit.
+        rows: dict[str, list[tuple[int, int]]] = {"card": [], "phone": []}
 
         def take(kind: str, start: int, end: int, good: bool) -> None:
             done[kind] = end
@@ -84,7 +123,10 @@ class Finder:
                     match = _CARD.match(text, at)
                     if match:
                         digits = re.sub("[ -]", "", match[0])
-                        take("card", at, match.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
+                        good = 13 <= len(digits) <= 19 and passes_luhn(digits)
+                        take("card", at, match.end(), good)
+                        if not good and len(digits) > 13:
+                            rows["card"].append(match.span())
                     else:
                         done["card"] = at + 1
                 if at >= done["ip"]:
@@ -104,7 +146,10 @@ class Finder:
             elif anchor == "phone":
                 match = _PHONE.match(text, at) if at >= done["phone"] else None
                 if match:
-                    take("phone", at, match.end(), 9 <= sum(c.isdigit() for c in match[0]) <= 15)
+                    count = sum(c.isdigit() for c in match[0])
+                    take("phone", at, match.end(), 9 <= count <= 15)
+                    if count > 15:
+                        rows["phone"].append(match.span())
             elif anchor == "login":
                 start = at
                 while start > done["login"] and text[start - 1].isalpha() and text[start - 1].isascii():
@@ -120,6 +165,13 @@ class Finder:
                 match = _ASSIGNED.match(text, last + 1)
                 if match and len(match[1]) >= 6 and match.start(1) > last + 1:
                     take("account", match.start(1), match.end(1), True)
+        for row in rows["card"]:
+            spans["inner_card"] += [("inner_card", *card) for card in inner_cards(text, *row)]
+        for row in rows["phone"]:
+            others = [start for kind in ("ip", "card", "inner_card") for _, start, _ in spans[kind] if row[0] < start < row[1]]
+            phone = inner_phone(text, *row, others)
+            if phone:
+                spans["inner_phone"].append(("inner_phone", *phone))
         return [span for kind in KINDS for span in spans[kind]]
 
 
@@ -131,7 +183,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """All personal data found in each whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per document: ``doc_id``,
-    the number of spans of each kind (``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``n_login``, ``n_account``),
+    the number of spans of each kind (``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``n_login``, ``n_account``,
+    ``n_inner_card``, ``n_inner_phone``; the last two are cards and phones directly beside other numbers),
     ``spans`` (each as kind:start:end in code points, end exclusive, by kind and start, comma-joined) and
     ``base_sha256`` (lower-case hex of that text for the first four kinds alone).  A null or empty text
     has no spans.  An empty table gives an empty result.
@@ -161,7 +214,7 @@ def mask(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
     parts, at = [], 0
     for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
         if start >= at:
-            parts += [text[at:start], f"[{kind.upper()}]"]
+            parts += [text[at:start], f"[{kind.removeprefix('inner_').upper()}]"]
         at = max(at, end)
     return "".join([*parts, text[at:]])
 

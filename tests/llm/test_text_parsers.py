@@ -72,6 +72,20 @@ def test_masking_replaces_accounts_and_logins():
         assert personal_data.mask(text, find(text)) == masked
 
 
+def test_cards_and_phones_beside_other_numbers_are_masked():
+    find = personal_data.Finder()
+    # Made-up numbers; the second card has a wrong check digit.
+    card, wrong, phone = "4111111111111111", "4111111111111112", "+1 (555) 010-9999"
+    spaced = "4111 1111 1111 1111"
+    for text, masked in [(f"a {card} {wrong} b", f"a [CARD] {wrong} b"), (f"{wrong} {card}", f"{wrong} [CARD]"),
+                         (f"{card} {card}", "[CARD] [CARD]"), (f"no 12 {spaced} b", "no 12 [CARD] b"),
+                         (f"{spaced} 07", "[CARD] 07"), (f"{phone} 10.20.30.40 b", "[PHONE] [IP] b"),
+                         (f"{phone} {card}", "[PHONE] [CARD]"), (f"{phone} {wrong}", f"[PHONE] {wrong}"),
+                         (f"a {wrong} b", f"a {wrong} b")]:
+        assert personal_data.mask(text, find(text)) == masked
+        assert [s for s in find(text) if s[0] in personal_data.BASE_KINDS] == _plain_base_spans(text)
+
+
 def test_shingles_are_sets_of_word_runs():
     cut = shingles.Shingler(4)
     assert len(cut(None)) == len(cut(b" \t\n")) == 0
