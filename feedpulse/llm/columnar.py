@@ -52,6 +52,33 @@ def overlapping_tables(batches: Iterable[pa.RecordBatch], rows: int, overlap: in
         yield pa.Table.from_batches(held)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Regroup a stream of batches sorted by ``keys`` so that no key is split between tables.
+
+    Gives each table with the places where its keys begin, and its length as the last place.
+    """
+    held: list[pa.RecordBatch] = []
+
+    def bounds(table: pa.Table) -> list[int]:
+        change = np.zeros(table.num_rows, bool)
+        for key in keys:
+            values = table[key].to_numpy()
+            change[1:] |= values[1:] != values[:-1]
+        return [0, *np.flatnonzero(change).tolist(), table.num_rows]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*held, batch])
+        starts = bounds(table)
+        if len(starts) > 2:
+            yield table.slice(0, starts[-2]), starts[:-1]
+        held = table.slice(starts[-2]).to_batches()
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, [0, table.num_rows]
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Split a stream of batches sorted by ``keys`` into one table per distinct key."""
     held: list[pa.RecordBatch] = []

@@ -2,8 +2,9 @@
 
 Normalised vectors are projected on random directions and the projections are cut into steps
 of equal width.  The steps of one table's projections together name a bucket, so vectors at
-a small distance often share one.  Similar vectors of a bucket form a family; within each
-family every pair is then measured exactly, block against block.
+a small distance often share one.  All vectors of a bucket are compared, block against block
+if there are many, and similar ones form a family; within each family every pair is then
+measured exactly.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columnar import bytes_matrix, overlapping_tables, runs
+from feedpulse.llm.columnar import bytes_matrix, runs
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.families import block_pairs
-from feedpulse.llm.neighbours import link_ahead, stars
+from feedpulse.llm.families import block_pairs, links_in_buckets
+from feedpulse.llm.neighbours import stars
 from feedpulse.llm.vectors import directions, matrix, usable
 from feedpulse.session import reliable_checkpoint
 
@@ -53,26 +54,32 @@ def _buckets(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(project, "bucket long, vec_id long, small binary")
 
 
+def _copies(vectors: DataFrame) -> DataFrame:
+    """``(u, v)``: each vector that repeats an earlier one exactly, and the first of its kind."""
+    keyed = vectors.select("vec_id", F.xxhash64("vector").alias("key"), F.hash("vector").alias("more"))
+    first = keyed.groupBy("key", "more").agg(F.min("vec_id").alias("v"))
+    return keyed.join(first, ["key", "more"]).where("vec_id != v").select(F.col("vec_id").alias("u"), "v")
+
+
 def _candidate_links(vectors: DataFrame, cosine: float) -> DataFrame:
-    """``(u, v)``: links between vectors of one bucket that look similar in one-byte precision."""
-    ordered = _buckets(vectors).repartitionByRange("bucket", "vec_id").sortWithinPartitions("bucket", "vec_id")
+    """``(u, v)``: links that connect all vectors of one bucket that look similar in one-byte precision.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in overlapping_tables(batches, 40_000, 2_000):
-            bucket, ids = table["bucket"].to_numpy(), table["vec_id"].to_numpy()
-            width = len(table["small"][0].as_py())
-            rows = bytes_matrix(table["small"], width).view(np.int8).astype(np.float32)
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    Exact copies share all buckets, so only the first of them is compared.
+    """
+    copies = reliable_checkpoint(_copies(vectors))
+    different = vectors.join(copies.select(F.col("u").alias("vec_id")), "vec_id", "left_anti")
+    rows = _buckets(different.select("vec_id", "vector")).select(
+        "bucket", F.col("vec_id").alias("id"), F.col("vec_id").alias("family"), F.col("small").alias("sketch"))
 
-            def similar(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-                # One byte a component moves a cosine by less than 0.02.
-                return np.einsum("ij,ij->i", rows[i], rows[j]) >= cosine - 0.02
+    def unpack(column: pa.ChunkedArray) -> np.ndarray:
+        small = bytes_matrix(column, len(column[0].as_py())).view(np.int8).astype(np.float32)
+        return small / np.linalg.norm(small, axis=1, keepdims=True)
 
-            root = link_ahead(len(ids), lambda i, step: bucket[i] == bucket[i + step], similar)
-            linked = np.flatnonzero(root != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["u", "v"])
+    def alike(some: np.ndarray, more: np.ndarray) -> np.ndarray:
+        # One byte a component moves a cosine by less than 0.02.
+        return some @ more.T >= cosine - 0.02
 
-    return ordered.mapInArrow(link, "u long, v long")
+    return copies.union(links_in_buckets(rows, unpack, alike))
 
 
 def _measured_links(vectors: DataFrame, members: DataFrame, cosine: float) -> DataFrame:

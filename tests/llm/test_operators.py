@@ -139,6 +139,26 @@ def test_near_duplicate_vectors(vectors):
     assert stable_hashing.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_one_pair_joins_two_large_groups(spark, seed):
+    """Two tight groups of vectors that only one pair links are one class."""
+    random_ = np.random.default_rng(seed)
+    one, other = np.linalg.qr(random_.standard_normal((64, 2)))[0].T
+    first, leaning, back, second = (np.cos(a) * one + np.sin(a) * other for a in np.radians([0, 2.2, 19.8, 22]))
+
+    def near(centre):
+        return centre + 0.002 * random_.standard_normal((300, 64))
+
+    rows = np.concatenate([near(first), [leaning], near(first), near(second), [back], near(second)])
+    table = spark.createDataFrame([(i, list(map(float, r))) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    link = rows @ rows.T >= 0.95
+    assert link[:601, 601:].sum() == 1
+    found = {r["vec_id"]: r for r in stable_hashing.near_duplicate_vectors(table).collect()}
+    assert [found[i]["n_links"] for i in range(len(rows))] == (link.sum(axis=1) - 1).tolist()
+    assert {r["component_id"] for r in found.values()} == {0}
+
+
 def test_nearest_vectors_recall_and_ties(vectors):
     cosine = _cosines(vectors)
     np.fill_diagonal(cosine, -2)
