@@ -95,6 +95,7 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the metrics-and-alerts stream over everything available now (or
     continuously when ``available_now`` is False, returning the query)."""
+    sources.require_complete(spark, root)
     feed = sources.feed_stream(spark, folder, feed_glob, max_files_per_trigger)
     messages = sources.message_stream(spark, folder, message_glob, max_files_per_trigger)
     metrics_path, alerts_path = f"{root}/metrics", f"{root}/alerts"
@@ -126,29 +127,32 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
               .option("checkpointLocation", f"{root}/_checkpoint"))
     if not available_now:
         return writer.trigger(processingTime="1 minute").start()
-    sources.finish(writer.trigger(availableNow=True).start())
+    sources.finish(spark, writer.trigger(availableNow=True).start(), root)
     return None
 
 
-def _root(spark: SparkSession, data_dir: str, lateness: str) -> str:
-    return shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir), f"intraday_{clock.seconds(lateness)}")
+def _root(spark: SparkSession, data_dir: str, lateness: str, disorder: str) -> str:
+    return shared_dir(spark, "streams", STATE_LAYOUT, source_tag(data_dir),
+                      f"intraday_{clock.seconds(lateness)}_{clock.seconds(disorder)}")
 
 
 def stream_intraday_metrics(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS,
                             disorder: str = DEFAULT_DISORDER) -> DataFrame:
     """Run the intraday stream over a data folder's logs and return every
     bucket row emitted so far.  Files may arrive up to ``disorder`` out of landing
-    order; rows beyond that end the run with an error that counts them."""
-    root = _root(spark, data_dir, lateness)
+    order; rows beyond that end this and every later run with an error that
+    counts them, and a larger ``disorder`` reads the logs afresh."""
+    root = _root(spark, data_dir, lateness, disorder)
     run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness, disorder,
                         shared_dir(spark, "outbox", source_tag(data_dir)))
     return spark.read.schema(schemas.INTRADAY).parquet(f"{root}/metrics").select(*schemas.INTRADAY.fieldNames())
 
 
-def stream_alerts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, lateness: str = DEFAULT_LATENESS,
+                  disorder: str = DEFAULT_DISORDER) -> DataFrame:
     """Run the intraday stream over a data folder's logs and return every
     alert raised so far."""
-    root = _root(spark, data_dir, lateness)
-    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness,
-                        outbox=shared_dir(spark, "outbox", source_tag(data_dir)))
+    root = _root(spark, data_dir, lateness, disorder)
+    run_intraday_stream(spark, data_dir, root, sources.FEED_TABLE, sources.MESSAGE_TABLE, lateness, disorder,
+                        shared_dir(spark, "outbox", source_tag(data_dir)))
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts").select(*ALERT_COLUMNS)

@@ -94,6 +94,23 @@ def test_rows_later_than_the_allowance_are_reported(spark, data_root):
         daily.run_dau_stream(spark, folder, root, "feed_actions*", "message_actions*")
 
 
+def test_lost_rows_fail_every_later_run_until_more_disorder_is_allowed(spark, data_root):
+    folder = fresh()
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "feed_actions.parquet")).sort_by("ingested_at")
+    other = pq.read_table(os.path.join(data_root, "sf0.001", "message_actions.parquet"))
+    pq.write_table(other, os.path.join(folder, "message_actions.parquet"))
+    os.mkdir(os.path.join(folder, "feed_actions.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(half), os.path.join(folder, "feed_actions.parquet", "part-0.parquet"))
+    daily.stream_dau(spark, folder)
+    pq.write_table(table.slice(0, half), os.path.join(folder, "feed_actions.parquet", "part-1.parquet"))
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="counted rows arrived after"):
+            daily.stream_dau(spark, folder)
+    con = duck(os.path.join(data_root, "sf0.001"))
+    assert_same(daily.stream_dau(spark, folder, disorder="2 hours"), con, user_day.STREAM_DAU_SQL)
+
+
 def test_disorder_allowance_keeps_late_files(spark, data_root):
     """Files landing out of order count in full when the disorder allowance
     covers the gap; days close that much later."""
