@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedpulse.llm import (language_crf, minhash_forest, mixing, multi_index, packing, personal_data, piece_counts,
+from feedpulse.llm import (families, language_crf, minhash_forest, mixing, multi_index, packing, personal_data, piece_counts,
                            quality, stable_hashing, token_store)
+from feedpulse.llm.columnar import bytes_matrix
 
 # The last two columns clash with names that the operators use inside.
 DOCS = "doc_id long, text string, lang string, source string, family string, part string"
@@ -211,3 +213,16 @@ def test_quality_keeps_clean_documents(spark, data_root, docs, empty):
     unlabelled = quality.rate_quality(docs, labels.limit(0)).collect()
     assert len(unlabelled) == docs.count() and all(r["kept"] for r in unlabelled)
     assert quality.rate_quality(empty, labels).count() == 0
+
+
+def test_all_rows_of_a_large_bucket_meet(spark):
+    """The first and last rows of a bucket of 45,000 are compared, and so is a pair in one block."""
+    size, pairs = 45_000, {0: 44_999, 20_000: 43_000, 7: 8}
+    partner = {high: low for low, high in pairs.items()}
+    rows = spark.range(size, numPartitions=8).select(
+        F.lit(1).cast("long").alias("bucket"), "id", F.col("id").alias("family"),
+        F.coalesce(*(F.when(F.col("id") == high, low) for high, low in partner.items()), "id").cast("long").alias("value"))
+    rows = rows.withColumn("sketch", F.to_binary(F.lpad(F.hex("value"), 16, "0"), F.lit("hex"))).drop("value")
+    found = families.links_in_buckets(rows, lambda column: bytes_matrix(column, 8).view(">i8").ravel().astype(np.int64),
+                                      lambda some, more: some[:, None] == more[None, :])
+    assert {tuple(sorted((r["u"], r["v"]))) for r in found.collect()} == set(pairs.items())
