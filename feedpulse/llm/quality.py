@@ -23,8 +23,9 @@ from feedpulse.session import reliable_checkpoint
 
 #: Labelled documents that the classifier is fitted on at most; the only bound on training data.
 LABELLED_SAMPLE = 4000
-#: The words of a document that speak most clearly for a fault are averaged.
-CLEAREST = 8
+#: The words of a document that speak most clearly for a fault are averaged: a few, as one insult is enough
+#: to make a text toxic, and more, as junk shows in many words.
+CLEAREST = (2, 8)
 _REMEMBERED = 600_000
 
 
@@ -59,14 +60,15 @@ class Scorer(dict):
         return value
 
     def measures(self, text: str | None) -> np.ndarray:
-        """For each fault the mean of the clearest words; the share of different words; 1."""
+        """For each number of clearest words their mean for each fault; the share of different words; 1."""
         words = text.split() if text else []
         if not words:
-            return np.array([0.0, 0.0, 1.0, 1.0])
+            return np.array([*[0.0] * 2 * len(CLEAREST), 1.0, 1.0])
         different = set(words)
         scores = np.array([self[word] for word in different])
-        top = min(CLEAREST, len(scores))
-        clearest = np.partition(scores, len(scores) - top, axis=0)[len(scores) - top:].sum(axis=0) / CLEAREST
+        top = min(max(CLEAREST), len(scores))
+        ranked = np.sort(np.partition(scores, len(scores) - top, axis=0)[len(scores) - top:], axis=0)[::-1]
+        clearest = [mean for most in CLEAREST for mean in ranked[:most].sum(axis=0) / most]
         return np.array([*clearest, min(1.0, len(different) / min(len(words), 200)), 1.0])
 
     def evidence(self, text: str | None) -> float:
@@ -94,14 +96,14 @@ def fit(samples: list[tuple[str, bool, bool]]) -> FaultModel:
         tables.append({cue: float(np.log((faulty[cue] + 4 * share) / (n - faulty[cue] + 4 * (1 - share)))
                                   - np.log(share / (1 - share))) for cue, n in seen.items() if n > 2})
     cues = {cue: (odds, tables[1][cue]) for cue, odds in tables[0].items() if max(odds, tables[1][cue]) > 0.3}
-    model = FaultModel(cues, np.zeros(4))
+    model = FaultModel(cues, np.zeros(2 * len(CLEAREST) + 2))
     scorer = Scorer(model)
     rows = np.array([scorer.measures(text) for text, _, _ in halves[1]])
     usable = np.array([not (junk or toxic) for _, junk, toxic in halves[1]], float)
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(rows @ model.weights, -30, 30)))
         slope = rows.T @ (usable - chance) - 0.1 * model.weights
-        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(4)
+        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(len(model.weights))
         model.weights = model.weights + np.clip(np.linalg.solve(bend, slope), -3, 3)
     return model
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +228,14 @@ def test_all_rows_of_a_large_bucket_meet(spark):
     found = families.links_in_buckets(rows, lambda column: bytes_matrix(column, 8).view(">i8").ravel().astype(np.int64),
                                       lambda some, more: some[:, None] == more[None, :])
     assert {tuple(sorted((r["u"], r["v"]))) for r in found.collect()} == set(pairs.items())
+
+
+def test_one_insult_is_enough_on_labels_not_fitted_on(data_root):
+    texts, labels = (pd.read_parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    rows = texts[["doc_id", "text", "lang"]].merge(labels, on="doc_id").dropna(subset=["text", "quality"])
+    junk, toxic = rows["quality"] == 0, rows["toxic"] == 1
+    fitted = np.array([crc32(str(i).encode()) % 2 == 1 for i in rows.doc_id])
+    scorer = quality.Scorer(quality.fit(list(zip(rows.text[fitted], junk[fitted], toxic[fitted]))))
+    tested = ~fitted & (rows.lang == "en")
+    kept = np.array([scorer.evidence(text) >= 0 for text in rows.text[tested]])
+    assert kept[toxic[tested]].mean() < 0.02 and kept[~(junk | toxic)[tested]].mean() > 0.99
