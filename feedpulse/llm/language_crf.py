@@ -24,9 +24,19 @@ from feedpulse.llm.columnar import slices
 #: Documents of each language that the model is fitted on at most; the only bound on training data.
 SAMPLE_PER_LANGUAGE = 250
 UNDETERMINED = "und"
+#: Longer words are read in stretches of this many characters, as text without spaces is one word a line.
+LONGEST_WORD = 40
 _REMEMBERED = 600_000
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, long ones cut into consecutive stretches."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
+
+
 def word_features(word: str) -> list[str]:
     """Affixes, letter pairs and triples, and the word itself, in lower case without outer marks."""
     word = word.lower()
@@ -34,7 +44,7 @@ def word_features(word: str) -> list[str]:
         word = "".join([c for c in word if c.isalpha()])
     if not word:
         return []
-    framed = f"^{word[:40]}$"
+    framed = f"^{word}$"
     return ["=" + word, "<" + word[:2], "<" + word[:4], word[-2:] + ">", word[-4:] + ">",
             *[framed[i:i + 2] for i in range(len(framed) - 1)], *[framed[i:i + 3] for i in range(len(framed) - 2)]]
 
@@ -85,7 +95,7 @@ def fit(samples: list[tuple[str, str]], rounds: int = 250, seed: int = 5) -> Lan
     languages = sorted({language for language, _ in samples})
     label = {language: i for i, language in enumerate(languages)}
     texts = [(label[language], words) for language, text in samples
-             if (words := [w for w in text.split() if any(map(str.isalpha, w))])]
+             if (words := [w for w in split_words(text) if any(map(str.isalpha, w))])]
     distinct = sorted({word for _, words in texts for word in words})
     known = [word_features(word) for word in distinct]
     counts = Counter(chain.from_iterable(known))
@@ -173,7 +183,7 @@ class Labeller:
     def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For all words of all texts in order: probabilities, the text's number, whether it has letters."""
         lines = [(i, words) for i, text in enumerate(texts) if text
-                 for line in text.split("\n") if (words := line.split())]
+                 for line in text.split("\n") if (words := split_words(line))]
         self._learn(set(chain.from_iterable(words for _, words in lines)))
         sizes = np.array([len(words) for _, words in lines], np.int64)
         rows = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(words for _, words in lines)),

@@ -8,7 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedpulse.llm import personal_data, piece_counts, shingles, token_ids
+from feedpulse.llm import language_crf, personal_data, piece_counts, shingles, token_ids
 
 # Made-up fragments that meet every rule of the parsers.
 FRAGMENTS = [" ", " ", "\n", "\t", "a", "The", "'s", "1", "25", "300", "@", "@", ".", ".", "-", "+", "(", "é", "日本", "\u0085",
@@ -93,3 +93,13 @@ def test_shingles_are_sets_of_word_runs():
     assert (cut(b"One  TWO") == cut(b"one two")).all()
     assert len(cut(b"a b c d a b c d")) == 4
     assert not np.array_equal(cut("É b c d".encode()), cut("é b c d".encode()))
+
+
+def test_text_without_spaces_is_read_to_its_end():
+    # Made-up languages of three letters each.
+    source = random.Random(9)
+    samples = [(name, " ".join("".join(source.choices(letters, k=6)) for _ in range(40)))
+               for name, letters in (("one", "abc"), ("two", "xyz")) for _ in range(20)]
+    labeller = language_crf.Labeller(language_crf.fit(samples, rounds=40))
+    start, rest = "".join(source.choices("abc", k=40)), "".join(source.choices("xyz", k=400))
+    assert labeller.languages([start, start + rest])[0] == ["one", "two"]
