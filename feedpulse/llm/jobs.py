@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.llm import (language_crf, minhash_forest, mixing, multi_index, packing, personal_data, piece_counts,
-                           quality, stable_hashing, token_store)
+from feedpulse.llm import (collocations, language_crf, minhash_forest, mixing, multi_index, packing, personal_data,
+                           piece_counts, quality, quality_rules, stable_hashing, token_store)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language_crf.predict_languages(_table(spark, data_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most above expectation."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted faults of every document, and whether it stays."""
+    return quality_rules.judge_documents(_table(spark, data_dir, "documents"))

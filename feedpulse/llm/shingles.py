@@ -9,13 +9,15 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Word -> 64-bit hash, remembered for the words seen lately."""
+class WordHashes(dict):
+    """Word -> 64-bit hash, remembered for the words of up to 64 bytes seen lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 400_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 64:
+            if len(self) >= 400_000:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -29,7 +31,7 @@ class Shingler:
 
     def __init__(self, width: int):
         self.width = width
-        self._hashes = _WordHashes()
+        self._hashes = WordHashes()
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words = text.translate(_LOWER).split() if text else []
