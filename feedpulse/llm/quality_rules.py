@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.session import reliable_checkpoint
+from feedpulse.llm.stages import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 #: Character classes, taken out of the text one after another; what is left is a class of its own.
-CLASSES = (r"[b-df-hj-np-tv-z]+", "[aeiou]+", r"[\x20\t]+", "[A-Z]+", r"\p{L}+", r"[.,;:'\"()-]+", r"[\n-\r]+", "[0-9]+", "[!?]+")
+CLASSES = ("[a-z]+", r"[\x20\t]+", "[A-Z]+", r"\p{L}+", r"[.,;:'\"()-]+", r"[\n-\r]+", "[0-9]+", "[!?]+")
 #: Words in a repeated passage, and how many common words each language is known by.
 WINDOW, COMMON_WORDS = 5, 24
 
@@ -77,11 +77,9 @@ def _class_counts(text: Column) -> Column:
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and all other words together, as an array."""
-    letters = "".join(chr(65 + n) for n in range(COMMON_WORDS + 1))
-    found = F.array_join(F.transform(words, lambda word: F.substring(
-        F.lit(letters), F.array_position(common, word).cast("int") + 1, F.lit(1))), "")
-    return _let(found, lambda marks: F.array(
-        *(F.length(marks) - F.length(F.replace(marks, F.lit(letter), F.lit(""))) for letter in letters)))
+    return _let(F.filter(words, lambda word: F.array_contains(common, word)), lambda known: F.array(
+        *(F.coalesce(F.size(known) - F.size(F.array_remove(known, F.get(common, F.lit(n)))), F.lit(0))
+          for n in range(COMMON_WORDS)), F.size(words) - F.size(known)))
 
 
 def _shares(counts: Column) -> Column:
@@ -98,8 +96,8 @@ def divergence(left: Column, right: Column) -> Column:
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
-    """The words that most documents of each language hold, in lower case: ``lang`` and ``common``, an array."""
-    words = docs.select("lang", F.explode(F.array_distinct(_words_of(F.lower("text")))).alias("word"))
+    """The words that most documents of each language hold: ``lang`` and ``common``, an array."""
+    words = docs.select("lang", F.explode(F.array_distinct(_words_of(F.col("text")))).alias("word"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     best = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("at", F.row_number().over(order))
     return best.where(F.col("at") <= count).groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
@@ -124,26 +122,28 @@ def judge_documents(docs: DataFrame, most_divergence: float = 0.3, chance: float
     lang = F.coalesce("lang", F.lit("und")) if "lang" in docs.columns else F.lit("und")
     texts = docs.select("doc_id", lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     words = _words_of(F.col("text"))
-    measured = reliable_checkpoint(texts.join(common_words(texts), "lang", "left").select(
+    common = F.coalesce("common", F.array().cast("array<string>"))
+    measured = stored(texts.join(stored(common_words(texts)), "lang", "left").select(
         "doc_id", "lang",
-        _let(words, lambda known: F.struct(
-            F.size(known).cast("long").alias("n_words"),
-            F.length(F.array_join(known, "")).cast("long").alias("word_chars"),
-            _repeated_words(known).cast("long").alias("n_repeat_words"))).alias("count"),
+        _let(_words_of(F.col("text")), lambda words: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _repeated_words(words).cast("long").alias("n_repeat_words"),
+            _shares(_word_counts(words, common)).alias("usual"))).alias("count"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _shares(_class_counts(F.col("text"))).alias("chars"),
-        _shares(_word_counts(_words_of(F.lower("text")), F.coalesce("common", F.array().cast("array<string>")))).alias("usual")))
+        _shares(_class_counts(F.col("text"))).alias("chars")).select("doc_id", "lang", "count.*", "n_symbols", "n_dup_lines", "chars"))
 
     def mean(column: str, size: int) -> Column:
         return F.array(*(F.avg(F.col(column)[n]) for n in range(size))).alias(f"mean_{column}")
 
-    long_enough = F.col("count.n_words") >= least_words
-    means = measured.where(long_enough).groupBy("lang").agg(mean("chars", len(CLASSES) + 1), mean("usual", COMMON_WORDS + 1))
+    long_enough = F.col("n_words") >= least_words
+    means = stored(measured.where(long_enough).groupBy("lang").agg(
+        mean("chars", len(CLASSES) + 1), mean("usual", COMMON_WORDS + 1)))
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     far = F.col("char_divergence") + F.col("word_divergence") > most_divergence + chance / F.sqrt(n_words)
     return (measured.join(means, "lang", "left")
-            .select("doc_id", "count.*", "n_symbols", "n_dup_lines",
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     divergence(F.col("chars"), F.col("mean_chars")).alias("char_divergence"),
                     divergence(F.col("usual"), F.col("mean_usual")).alias("word_divergence"))
             .withColumn("base_failed", (n_words < 10) | (100 * repeated > 20 * n_words))
