@@ -13,7 +13,6 @@ itself, and all others are counted exactly.
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -21,13 +20,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedpulse.llm.columnar import slices
 from feedpulse.llm.shingles import WordHashes
-from feedpulse.session import reliable_checkpoint, shared_dir
+from feedpulse.llm.stages import stored
 
 LONGEST = 5
 OVERLAP = LONGEST - 1
@@ -183,7 +182,7 @@ def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
 def _scored(counts: DataFrame) -> DataFrame:
     """Phrases of two words or more with the counts and score of their lowest-scoring cut."""
     parts = counts.where("words > 0").select("lang", "phrase", "n")
-    total = counts.where("words = 0").select("lang", F.col("n").alias("all"))
+    total = stored(counts.where("words = 0").select("lang", F.col("n").alias("all")))
     cuts = (counts.where("words > 1").withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
             .withColumn("left", F.expr("substring_index(phrase, ' ', cut)"))
             .withColumn("right", F.expr("substring_index(phrase, ' ', cut - words)")))
@@ -219,10 +218,7 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     longer phrase are left out.  Returns ``lang``, ``rank`` (from 1; by score, then a, then phrase), ``phrase``,
     ``a``, ``l``, ``r``, ``n`` and ``score``.
     """
-    spark: SparkSession = docs.sparkSession
-    folder = shared_dir(spark, "collocations", uuid.uuid4().hex)
-    chunk_dictionary(docs).write.option("compression", "zstd").parquet(folder)
-    counts = reliable_checkpoint(phrase_counts(spark.read.parquet(folder), least))
+    counts = stored(phrase_counts(stored(chunk_dictionary(docs)), least))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (_scored(counts).join(_swallowed(counts), ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (F.col("longer") < F.col("a")))
