@@ -95,3 +95,20 @@ def date_range(first_day, last_day) -> list[dt.date]:
     """Every day from ``first_day`` to ``last_day`` inclusive."""
     first, last = as_date(first_day), as_date(last_day)
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def covering_ranges(buckets, most: int = 64) -> list[tuple[dt.datetime, dt.datetime]]:
+    """At most ``most`` half-open time ranges that cover all the given 15-minute buckets.
+
+    Neighbouring buckets share a range; beyond ``most`` ranges, those with the smallest gaps are joined.
+    """
+    starts = sorted(set(buckets))
+    gaps = sorted((b - a for a, b in zip(starts, starts[1:]) if b - a > BUCKET), reverse=True)
+    widest = gaps[most - 1] if len(gaps) >= most else BUCKET
+    ranges = []
+    for start in starts:
+        if ranges and start - ranges[-1][1] <= widest - BUCKET:
+            ranges[-1] = (ranges[-1][0], start + BUCKET)
+        else:
+            ranges.append((start, start + BUCKET))
+    return ranges

@@ -136,6 +136,29 @@ def verdicts(series: DataFrame, keys: list[str], metric_col: str = "metric",
     return banded.withColumn("is_alert", is_alert()).withColumn("deviation", deviation(keys))
 
 
+def replayed_alerts(series: DataFrame, delay: str = "5 minutes", presets: dict[str, Preset] | None = None) -> DataFrame:
+    """The alerts that a live check after every closed 15-minute bucket raises.
+
+    ``series`` holds (metric, ts, value).  A check runs ``delay`` after a bucket closes and sees the buckets from
+    the midnight before its own day on, so every run of one day judges windows over the same two days.
+    Each bucket therefore enters two series, that of its own day's runs and that of the next day's, however
+    many runs there are.  It is the latest one for all runs up to the close of the bucket after it, which can be
+    far away in an outage, and alerts again in each of them.  Adds ``as_of`` to the alerting rows.
+    """
+    keys = ["metric", "run_day"]
+    day = F.to_date("ts")
+    runs = series.withColumn("run_day", F.explode(F.array(day, F.date_add(day, 1))))
+    judged = (verdicts(runs, keys, presets=presets)
+              .withColumn("next_ts", F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts"))))
+    midnight = F.col("run_day").cast("timestamp_ntz")
+    step, wait = F.expr("interval 15 minutes"), F.expr(f"interval {delay}")
+    first = F.greatest(F.col("ts") + step, midnight)
+    last = F.least("next_ts", midnight + F.expr("interval 1 day") - step)
+    return (judged.where(F.col("is_alert") & (first <= last))
+            .withColumn("as_of", F.explode(F.sequence(first + wait, last + wait, step)))
+            .drop("run_day", "next_ts"))
+
+
 def backtest(series: DataFrame, keys: list[str], widths: list[int], windows: list[int]) -> DataFrame:
     """How often each metric alerts with every band width ``a`` and history length ``n``.
 

@@ -9,12 +9,14 @@ bucket of the requested period, whatever the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numbers import ratio
-from feedpulse.functions.timeframes import bucket_start, floor_bucket, hour_minute, report_day, time_between
-from feedpulse.schemas import INTRADAY_METRICS
+from feedpulse.functions.timeframes import bucket_start, covering_ranges, floor_bucket, hour_minute, report_day, time_between
+from feedpulse.schemas import ATTRIBUTES, INTRADAY_METRICS
 
 
 def alert_period(as_of):
@@ -70,3 +72,40 @@ def to_long(wide: DataFrame) -> DataFrame:
     return (wide.select("ts", *[F.col(m).cast("double").alias(m) for m in INTRADAY_METRICS])
             .unpivot(["ts"], INTRADAY_METRICS, "metric", "value")
             .select("metric", "ts", "value"))
+
+
+def _slice_counts(log: DataFrame, buckets: list, counts: dict[str, Column]) -> DataFrame:
+    """Distinct users and summed ``counts`` of the given buckets by (ts, dimension, slice).
+
+    The buckets become time ranges that the scan can prune by.  Rows are added up by user and attributes first, so a
+    busy user is one row per bucket before the dimensions are spread out.
+    """
+    wanted = reduce(Column.__or__, [time_between("time", *r) for r in covering_ranges(buckets)], F.lit(False))
+    ts = log.sparkSession.createDataFrame([(b,) for b in buckets], "ts timestamp_ntz")
+    per_user = (log.where(wanted).groupBy(bucket_start("time").alias("ts"), "user_id", *ATTRIBUTES)
+                .agg(*[F.sum(c.cast("bigint")).alias(name) for name, c in counts.items()]))
+    slices = F.inline(F.array(*[F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("slice"))
+                                for a in ATTRIBUTES]))
+    return (per_user.join(F.broadcast(ts), "ts", "left_semi").select("ts", "user_id", *counts, slices)
+            .groupBy("ts", "dimension", "slice")
+            .agg(F.count_distinct("user_id").alias("users"), *[F.sum(name).alias(name) for name in counts]))
+
+
+def _slice_metrics(counted: DataFrame, metrics: dict[str, Column]) -> DataFrame:
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), c.cast("double").alias("value"))
+                                for m, c in metrics.items()]))
+    return counted.select("ts", "dimension", "slice", values)
+
+
+def sliced_metrics(feed: DataFrame, messages: DataFrame, buckets: list) -> DataFrame:
+    """The six metrics of the given buckets by gender, OS and age: (ts, dimension, slice, metric, value).
+
+    Slices hold the attributes of the log rows as text, NULL being one of its own; a slice without rows in a
+    bucket has no row.  ``buckets`` are bucket starts, so their number is bounded by the period they come from.
+    """
+    seen = _slice_counts(feed, buckets, {"views": F.coalesce(F.col("action") == "view", F.lit(False)).cast("int"),
+                                         "likes": F.coalesce(F.col("action") == "like", F.lit(False)).cast("int")})
+    sent = _slice_counts(messages, buckets, {"message": F.lit(1)})
+    return _slice_metrics(seen, {"user_feed": F.col("users"), "views": F.col("views"), "likes": F.col("likes"),
+                                 "cr": ratio("likes", "views")}) \
+        .unionByName(_slice_metrics(sent, {"user_message": F.col("users"), "message": F.col("message")}))

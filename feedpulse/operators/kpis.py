@@ -176,21 +176,25 @@ def report_entry() -> Column:
     return F.concat(show("value"), F.lit(" ("), show("week_ago"), F.lit(")"))
 
 
-def digest_text(report: DataFrame, as_of) -> DataFrame:
-    """The dated digest of a daily_report, as one outbox row.
+def digest_texts(report: DataFrame, as_of: Column) -> DataFrame:
+    """The dated digest of every report date, as one outbox row each.
 
-    Lines: 'Report for D:', 'Week-earlier values in brackets.', an empty line,
-    then 'Label: value (week_ago)' per metric, each line ended by a line feed.
+    ``as_of`` gives the run instant of a report date.  Lines: 'Report for D:', 'Week-earlier values in
+    brackets.', an empty line, then 'Label: value (week_ago)' per metric, each line ended by a line feed.
     """
-    d = report_day(as_of)
     line = F.concat(report_label(), F.lit(": "), report_entry(), F.lit("\n"))
-    head = f"Report for {d.isoformat()}:\nWeek-earlier values in brackets.\n\n"
-    body = (report.select("position", line.alias("line"))
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))),
-                                          lambda s: s["line"]), "").alias("body")))
-    return body.select(F.lit("kpi-daily").alias("channel"), F.lit("digest").alias("kind"),
-                       ntz(as_of).alias("as_of"), F.lit(None).cast("string").alias("metric"),
-                       F.concat(F.lit(head), F.col("body")).alias("text"))
+    body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))),
+                                    lambda s: s["line"]), "")
+    return report.groupBy("report_date").agg(body.alias("body")).select(
+        F.lit("kpi-daily").alias("channel"), F.lit("digest").alias("kind"), as_of.alias("as_of"),
+        F.lit(None).cast("string").alias("metric"),
+        F.concat(F.lit("Report for "), F.date_format("report_date", "yyyy-MM-dd"),
+                 F.lit(":\nWeek-earlier values in brackets.\n\n"), F.col("body")).alias("text"))
+
+
+def digest_text(report: DataFrame, as_of) -> DataFrame:
+    """The digest of a single daily_report, as one outbox row."""
+    return digest_texts(report, ntz(as_of))
 
 
 def trends_from_stats(stats: DataFrame, as_of) -> DataFrame:

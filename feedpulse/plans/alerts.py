@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse import schemas
-from feedpulse.functions.timeframes import as_datetime, ntz
+from feedpulse.functions.timeframes import as_datetime, ntz, time_between
 from feedpulse.operators import anomaly, approx, intraday
 from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
@@ -158,6 +158,29 @@ def alert_history(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=D
     return judged.select("metric", "ts", "value", "up", "low", "is_alert", "deviation")
 
 
+def alert_drilldown(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every alert of [start, end) by gender, OS and age, beside the same slices one bucket earlier.
+
+    Only the alerting buckets and the ones before them are read from the logs again; there are at most as many as
+    the period has buckets.  A slice without rows counts 0 (cr: NULL) in the bucket that lacks it.
+    """
+    judged = alert_history(spark, data_dir, start, end).withColumn(
+        "previous_ts", F.lag("ts").over(Window.partitionBy("metric").orderBy("ts")))
+    found = reliable_checkpoint(judged.where("is_alert").select("metric", "ts", "previous_ts"))
+    buckets = {bucket for row in found.select("ts", "previous_ts").distinct().collect() for bucket in row}
+    feed, messages = (log.where(time_between("time", start, end)) for log in _logs(spark, data_dir))
+    slices = intraday.sliced_metrics(feed, messages, sorted(buckets)).withColumnRenamed("ts", "bucket")
+    uses = F.inline(F.array(F.struct(F.col("ts").alias("bucket"), F.lit(True).alias("is_current")),
+                            F.struct(F.col("previous_ts").alias("bucket"), F.lit(False).alias("is_current"))))
+    absent = F.when(F.col("metric") != "cr", F.lit(0.0))
+    return (slices.join(found.select("metric", "ts", uses), ["metric", "bucket"])
+            .groupBy("metric", "ts", "dimension", "slice")
+            .agg(F.max(F.when(F.col("is_current"), F.col("value"))).alias("value"),
+                 F.max(F.when(~F.col("is_current"), F.col("value"))).alias("previous"))
+            .withColumns({c: F.coalesce(c, absent) for c in ("value", "previous")})
+            .withColumn("change", F.col("value") - F.col("previous")))
+
+
 def intraday_users_approx(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                           end=DEFAULT_END) -> DataFrame:
     """Approximate active feed users and senders per bucket of [start, end)."""
@@ -320,16 +343,26 @@ ALERT_BANDS_SQL = f"""
 SELECT metric, ts, value, q25, q75, iqr, up, low
 FROM ({bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED)})
 """
-ALERT_CHECK_SQL = f"""
-WITH b AS ({bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED)}),
-l AS (SELECT *, {_ALERT_SQL} AS is_alert FROM b QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts DESC) = 1)
-SELECT metric, ts, value, up, low, deviation,
+
+
+def alert_texts_sql(banded: str, keys: str) -> str:
+    """The alerts among the latest rows of a band table, with their texts, as SQL."""
+    return f"""
+WITH b AS ({banded}),
+l AS (SELECT *, {_ALERT_SQL} AS is_alert FROM b QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY ts DESC) = 1)
+SELECT *,
        'Metric ' || metric || ':' || chr(10) || ' current value '
        || coalesce(printf('%.2f', round_even(value * 100, 0) / 100), 'n/a') || chr(10)
        || ' deviation from previous value '
        || coalesce(printf('%.2f', round_even(deviation * 100 * 100, 0) / 100), 'n/a') || '%' AS text
 FROM l WHERE is_alert
 """
+
+
+ALERT_CHECK_SQL = f"""
+SELECT metric, ts, value, up, low, deviation, text
+FROM ({alert_texts_sql(bands_sql(long_sql(intraday_sql(*_LIVE)), ['metric'], anomaly.CENTRED), 'metric')})
+"""
 ALERT_HISTORY_SQL = f"""
 SELECT metric, ts, value, up, low, {_ALERT_SQL} AS is_alert, deviation
 FROM ({bands_sql(long_sql(intraday_sql(*_RANGE)), ['metric'], anomaly.TRAILING)})
@@ -361,6 +394,33 @@ SELECT metric, segment, ts, value, up, low, is_alert, deviation FROM ({SERIES_AL
 QUALIFY row_number() OVER (PARTITION BY metric, segment ORDER BY ts DESC) = 1
 """
 
+ALERT_DRILLDOWN_SQL = f"""
+WITH h AS (SELECT metric, ts, is_alert, lag(ts) OVER (PARTITION BY metric ORDER BY ts) AS previous_ts
+           FROM ({ALERT_HISTORY_SQL})),
+u AS (SELECT metric, ts, ts AS bucket, true AS is_current FROM h WHERE is_alert
+      UNION ALL SELECT metric, ts, previous_ts, false FROM h WHERE is_alert),
+e AS (SELECT 'feed' AS log, time_bucket(INTERVAL 15 MINUTE, time) AS bucket, user_id, action, gender, os, age FROM feed_actions
+      WHERE time >= TIMESTAMP '{_RANGE[0]}' AND time < TIMESTAMP '{_RANGE[1]}'
+      UNION ALL
+      SELECT 'messages', time_bucket(INTERVAL 15 MINUTE, time), user_id, NULL, gender, os, age FROM message_actions
+      WHERE time >= TIMESTAMP '{_RANGE[0]}' AND time < TIMESTAMP '{_RANGE[1]}'),
+d AS (SELECT log, bucket, user_id, action, 'gender' AS dimension, CAST(gender AS VARCHAR) AS slice FROM e
+      UNION ALL SELECT log, bucket, user_id, action, 'os', os FROM e
+      UNION ALL SELECT log, bucket, user_id, action, 'age', CAST(age AS VARCHAR) FROM e),
+g AS (SELECT u.metric, u.ts, dimension, slice, is_current, count(DISTINCT user_id) AS users, count(*) AS n,
+             count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+      FROM u JOIN d ON d.bucket = u.bucket AND (log = 'messages') = (u.metric IN ('user_message', 'message'))
+      GROUP BY ALL),
+v AS (SELECT metric, ts, dimension, slice, is_current,
+             CASE metric WHEN 'views' THEN views WHEN 'likes' THEN likes WHEN 'message' THEN n
+                         WHEN 'cr' THEN likes / nullif(views, 0) ELSE users END::DOUBLE AS value FROM g),
+p AS (SELECT metric, ts, dimension, slice,
+             coalesce(max(value) FILTER (WHERE is_current), CASE WHEN metric <> 'cr' THEN 0 END) AS value,
+             coalesce(max(value) FILTER (WHERE NOT is_current), CASE WHEN metric <> 'cr' THEN 0 END) AS previous
+      FROM v GROUP BY metric, ts, dimension, slice)
+SELECT *, value - previous AS change FROM p
+"""
+
 # Rows a stream counts: landed no earlier than their own time and before the
 # close of their bucket plus two hours of lateness.
 _STREAM_COUNTED = ("time <= ingested_at AND ingested_at < time_bucket(INTERVAL 15 MINUTE, time)"

@@ -190,18 +190,28 @@ _SHOW_SQL = """CASE WHEN metric = 'cr' THEN coalesce(CASE WHEN regexp_replace(pr
      THEN regexp_replace(printf('%.2f', {v}), '0+$', '') || '0' ELSE regexp_replace(printf('%.2f', {v}), '0+$', '') END, 'n/a')
      ELSE coalesce(CAST(CAST({v} AS BIGINT) AS VARCHAR), 'n/a') END"""
 
-DAILY_DIGEST_SQL = f"""
-WITH r AS ({DAILY_REPORT_SQL})
-SELECT 'kpi-daily' AS channel, 'digest' AS kind, TIMESTAMP '2025-03-30 14:50:00' AS as_of, NULL::VARCHAR AS metric,
-  'Report for 2025-03-29:' || chr(10) || 'Week-earlier values in brackets.' || chr(10) || chr(10) ||
+def _digests_sql(reports: str, as_of: str) -> str:
+    """The digest of each report date as an outbox row."""
+    return f"""
+WITH r AS ({reports})
+SELECT 'kpi-daily' AS channel, 'digest' AS kind, {as_of} AS as_of, NULL::VARCHAR AS metric,
+  'Report for ' || report_date || ':' || chr(10) || 'Week-earlier values in brackets.' || chr(10) || chr(10) ||
   string_agg(CASE metric WHEN 'dau_messenger' THEN 'Messenger DAU' WHEN 'dau_feed' THEN 'Feed DAU'
                          WHEN 'likes' THEN 'Likes' WHEN 'views' THEN 'Views' WHEN 'cr' THEN 'CR'
                          ELSE 'Messages' END
              || ': ' || {_SHOW_SQL.format(v="value")} || ' (' || {_SHOW_SQL.format(v="week_ago")} || ')' || chr(10),
              '' ORDER BY position) AS text
-FROM r
+FROM r GROUP BY report_date
 """
 
+
+DAILY_DIGEST_SQL = _digests_sql(DAILY_REPORT_SQL, "TIMESTAMP '2025-03-30 14:50:00'")
+# One digest a day at 19:00, from 2025-03-01 to 2025-03-31.
+DIGESTS_SQL = _digests_sql(_DAILY_SQL.format(first="2025-02-21", last="2025-03-30") + _KPI_LONG_SQL + """
+SELECT c.date AS report_date, c.position, c.metric, c.value, p.value AS week_ago
+FROM k c JOIN k p ON p.metric = c.metric AND p.date = c.date - 7
+""", "report_date + INTERVAL 43 HOUR")
+
 DIGEST_HISTORY_CHECK_SQL = _DAILY_SQL.format(first="2025-02-01", last="2025-04-30") + _KPI_LONG_SQL + f""",
 h AS (SELECT c.date AS report_date, c.metric, c.value, p.value AS week_ago,
              CASE c.metric WHEN 'dau_messenger' THEN 'Messenger DAU: ' WHEN 'dau_feed' THEN 'Feed DAU: '

@@ -2,23 +2,27 @@
 de-duplication, slices as stored, the append-only load and the day upsert.
 
 The stored table is read from ``user_day_loaded`` in the data folder.  Jobs
-that change it never write in place: de-duplication and the upsert commit a
-new snapshot (see :func:`feedpulse.sources.sinks.commit_snapshot`) under
-``store``.  Every run starts from the table as it is now, never from an
+that change it never write in place: de-duplication commits a whole new snapshot
+(see :func:`feedpulse.sources.sinks.commit_snapshot`) under ``store``, the upsert one that
+replaces single days (see :mod:`feedpulse.sources.day_snapshots`).  Every run starts from the table as it is now, never from an
 earlier run's snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.timeframes import date_range, report_day
 from feedpulse.operators import activity, slices, stored
-from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_UPSERT_LAST_DAY
+from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_SNAPSHOT_RANGES, DEFAULT_UPSERT_LAST_DAY
 from feedpulse.plans.user_day import export_slices, user_day_rows, user_day_sql
 from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
+from feedpulse.sources.day_snapshots import DaySnapshots
 
 
 def user_day_loaded_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +90,34 @@ def user_day_upsert(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_
                     last_day=DEFAULT_UPSERT_LAST_DAY, store: str | None = None) -> DataFrame:
     """Replace the stored rows of every day in the range by freshly computed
     ones, keep all other rows exactly, and commit the result as one new
-    snapshot; a failed run leaves the current snapshot as it was."""
-    root = store or shared_dir(spark, "user_day_upsert", source_tag(data_dir))
-    current = tables.user_day_loaded(spark, data_dir)
+    snapshot; a failed run leaves the current snapshot as it was.
+
+    Only the replaced days are written; the snapshot refers to the stored table for all others.
+    """
+    root = store or shared_dir(spark, "user_day_upsert", "days", source_tag(data_dir))
+    table = DaySnapshots(spark, root, schemas.USER_DAY_STORED)
+    start = table.refer_to(tables.table_path(data_dir, "user_day_loaded"))
     fresh = stored.to_stored(user_day_rows(spark, data_dir, first_day, last_day))
-    merged = stored.replace_days(current, fresh, date_range(first_day, last_day))
-    return sinks.commit_snapshot(merged, root, schemas.USER_DAY_STORED)
+    return table.read(table.replace(fresh, [d.isoformat() for d in date_range(first_day, last_day)], start))
+
+
+def user_day_snapshots(spark: SparkSession, data_dir: str, ranges=DEFAULT_SNAPSHOT_RANGES,
+                       store: str | None = None) -> DataFrame:
+    """Publish one change of the stored table after another, and show each snapshot's days.
+
+    Snapshot 0 is the stored table, copied day by day; each range of days then gives a snapshot with those days
+    computed afresh.  ``changed`` says whether a day's rows differ from the snapshot before, in any column or
+    number.  Days are summed once, however many snapshots share them.
+    """
+    root = store or shared_dir(spark, "user_day_snapshots", source_tag(data_dir), uuid.uuid4().hex)
+    table = DaySnapshots(spark, root, schemas.USER_DAY_STORED)
+    table.replace(tables.user_day_loaded(spark, data_dir))
+    for first_day, last_day in ranges:
+        fresh = stored.to_stored(user_day_rows(spark, data_dir, first_day, last_day))
+        table.replace(fresh, [d.isoformat() for d in date_range(first_day, last_day)])
+    sums = table.stored_days().groupBy("folder", "event_date").agg(
+        F.count("*").alias("rows"), *[F.sum(m).alias(m) for m in schemas.MEASURES])
+    return table.history().join(sums, "folder").select("snapshot", "event_date", "rows", *schemas.MEASURES, "changed")
 
 
 def user_day_migrate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -154,15 +180,33 @@ FROM ({user_day_sql})
 """
 
 
-def _upsert_sql() -> str:
+def upsert_sql(table: str, first_day: str, last_day: str) -> str:
+    """The stored table with the days of a range computed afresh."""
+    return f"""
+SELECT * FROM {table} WHERE event_date NOT BETWEEN '{first_day}' AND '{last_day}'
+UNION ALL {stored_rows_sql(user_day_sql(first_day, last_day))}
+"""
+
+
+USER_DAY_UPSERT_SQL = upsert_sql("user_day_loaded", DEFAULT_FIRST_DAY, DEFAULT_UPSERT_LAST_DAY)
+
+
+def _snapshots_sql() -> str:
+    tables_sql = ["t0 AS (SELECT * FROM user_day_loaded)"]
+    tables_sql += [f"t{n} AS ({upsert_sql(f't{n - 1}', *days)})" for n, days in enumerate(DEFAULT_SNAPSHOT_RANGES, 1)]
+    # A day's rows, repeats included, in an order of their own.
+    days = " UNION ALL ".join(f"""
+SELECT {n} AS snapshot, event_date, count(*) AS rows, {_SUMS}, md5(string_agg(CAST(t AS VARCHAR), '' ORDER BY CAST(t AS VARCHAR))) AS content
+FROM t{n} t GROUP BY event_date""" for n in range(len(tables_sql)))
     return f"""
-SELECT * FROM user_day_loaded
-WHERE event_date NOT IN ('2025-03-01', '2025-03-02', '2025-03-03')
-UNION ALL {stored_rows_sql(user_day_sql('2025-03-01', '2025-03-03'))}
+WITH {", ".join(tables_sql)}, d AS ({days})
+SELECT snapshot, event_date, rows, {", ".join(schemas.MEASURES)},
+       content IS DISTINCT FROM lag(content) OVER (PARTITION BY event_date ORDER BY snapshot) AS changed
+FROM d
 """
 
 
-USER_DAY_UPSERT_SQL = _upsert_sql()
+USER_DAY_SNAPSHOTS_SQL = _snapshots_sql()
 
 _BY_FEED = "coalesce(min({c}) FILTER (WHERE likes > 0 OR views > 0), min({c}) FILTER (WHERE NOT (likes > 0 OR views > 0)))"
 USER_DAY_MIGRATE_SQL = f"""
