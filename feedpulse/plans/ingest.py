@@ -35,13 +35,12 @@ def write_routed(routed: DataFrame, root: str) -> None:
 
 def read_clean(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """The clean table of a load root."""
-    return spark.read.option("basePath", root).parquet(f"{root}/table={quality.CLEAN}").select(*columns)
+    return tables.routed_table(spark, root, quality.CLEAN, columns)
 
 
 def read_quarantine(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """The quarantine of a load root: refused rows with their reason."""
-    return (spark.read.option("basePath", root).parquet(f"{root}/table={quality.QUARANTINE}")
-            .select(*columns, "reason"))
+    return tables.routed_table(spark, root, quality.QUARANTINE, [*columns, "reason"])
 
 
 def _root(spark: SparkSession, data_dir: str, name: str, store: str | None) -> str:

@@ -8,6 +8,8 @@ scan to what a job uses and pushes its time filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse import schemas
 
@@ -50,3 +52,15 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts the report and alert bots already posted."""
     return read_table(spark, table_path(data_dir, "sent_messages"), schemas.SENT_MESSAGES)
+
+
+def routed_table(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:
+    """The rows that a log load below ``root`` sent to ``table``, none if it sent none.
+
+    The schema is declared, as a log without rows leaves no file to infer it from.
+    """
+    fields = {f.name: f for schema in (schemas.FEED_ACTIONS, schemas.MESSAGE_ACTIONS) for f in schema.fields}
+    fields["reason"] = T.StructField("reason", T.StringType())
+    parts = [T.StructField("table", T.StringType()), T.StructField("event_date", T.DateType())]
+    rows = spark.read.schema(T.StructType([*(fields[c] for c in columns), *parts])).parquet(root)
+    return rows.where(F.col("table") == table).select(*columns)

@@ -13,12 +13,12 @@ subfolders) so that only committed files are seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse import schemas
 from feedpulse.operators import quality
 from feedpulse.session import shared_dir, source_tag
+from feedpulse.sources import tables
 from feedpulse.streaming import sources
 from feedpulse.streaming.sources import STATE_LAYOUT
 
@@ -54,12 +54,12 @@ def run_message_ingest(spark: SparkSession, folder: str, root: str, file_glob: s
 
 def read_clean(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Committed clean rows of a streaming ingest root."""
-    return spark.read.parquet(root).where(F.col("table") == quality.CLEAN).select(*columns)
+    return tables.routed_table(spark, root, quality.CLEAN, columns)
 
 
 def read_quarantine(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Committed quarantined rows, with their reason."""
-    return spark.read.parquet(root).where(F.col("table") == quality.QUARANTINE).select(*columns, "reason")
+    return tables.routed_table(spark, root, quality.QUARANTINE, [*columns, "reason"])
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
