@@ -10,11 +10,12 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Most words and most pieces of words whose ids are remembered (about 200 MB).
-_REMEMBERED = 600_000
+#: Most words and most pieces of words whose ids are remembered (about 200 MB), and the longest of them.
+_REMEMBERED, _LONGEST = 600_000, 64
 #: Parts made of Latin letters, plain punctuation and single line feeds only, for which the
 #: byte-level split is the same as this pattern's; all others are split by the library.
 _LETTERS, _MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r"!\"#$%&()*+,./:;<=>?@\[\]^_`{|}~-"
+_ENDS = frozenset(".,;:!?")
 _PIECE = re.compile(f" ?[{_LETTERS}]+| ?[{_MARKS}]+|\n")
 _PLAIN = re.compile(f" [{_LETTERS}{_MARKS}](?:[{_LETTERS}{_MARKS}]|\n(?!\n|$))*")
 
@@ -46,7 +47,9 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _NoWord
-        ids = self[word] = self._encode(" " + word)
+        ids = self._encode(" " + word)
+        if len(word) <= _LONGEST:
+            self[word] = ids
         return ids
 
 
@@ -69,18 +72,28 @@ class TokenEncoder:
         self._pieces: dict[str, bytes] = {}
 
     def _encode(self, part: str) -> bytes:
+        word = part[1:] if part[:1] == " " else part
+        # Letters alone are one piece of the byte-level split, and a mark behind them another.
+        if word.isalpha():
+            return self._piece(part)
+        if word[-1:] in _ENDS and word[:-1].isalpha():
+            return self._piece(part[:-1]) + self._piece(part[-1])
         if not _PLAIN.fullmatch(part):
             found = [token for piece, _ in self._split(part) for token in self._merge(piece)]
             return array("I", [token.id for token in found]).tobytes()
-        pieces = _PIECE.findall(part)
-        for piece in pieces:
-            if piece not in self._pieces:
-                if piece.isascii():
-                    spelt = piece.replace(" ", self._spelling[32]).replace("\n", self._spelling[10])
-                else:
-                    spelt = piece.encode().decode("latin-1").translate(self._spelling)
-                self._pieces[piece] = array("I", [token.id for token in self._merge(spelt)]).tobytes()
-        return b"".join([self._pieces[piece] for piece in pieces])
+        return b"".join(map(self._piece, _PIECE.findall(part)))
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self._pieces.get(piece)
+        if ids is None:
+            if piece.isascii():
+                spelt = piece.replace(" ", self._spelling[32]).replace("\n", self._spelling[10])
+            else:
+                spelt = piece.encode().decode("latin-1").translate(self._spelling)
+            ids = array("I", [token.id for token in self._merge(spelt)]).tobytes()
+            if len(piece) <= _LONGEST:
+                self._pieces[piece] = ids
+        return ids
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
