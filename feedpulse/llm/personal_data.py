@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import ahocorasick
@@ -38,6 +39,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 _LOGIN = re.compile(r"://[^\s/@:\"<>]+(?::[^\s/@\"<>]*)?@[^\s/?#\"<>]+")
 _ASSIGNED = re.compile(r"[ \t]{0,3}(?:[:=#]|is\b|no\.?|number)?[ \t]{0,3}[\"']?([A-Za-z0-9_+/.-]*[0-9][A-Za-z0-9_+/=-]*)")
+#: What may stand between a cue and its value, and how it can begin; its longest word has six letters.
+_BETWEEN = re.compile(r"[ \t]{0,3}(?:[:=#]|is\b|no\.?|number)?[ \t]{0,3}[\"']?")
+_BETWEEN_STARTS = frozenset(" \t:=#\"'in")
+_VALUE = re.compile(r"[A-Za-z0-9_+/.-]*")
 _KEY = re.compile(r"(?:%s)[A-Z0-9]{16}(?![A-Za-z0-9])" % "|".join(KEY_PREFIXES))
 
 
@@ -81,7 +86,7 @@ def inner_cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
                 break
 
 
-def inner_phone(text: str, start: int, end: int, others: list[int]) -> tuple[int, int] | None:
+def inner_phone(text: str, start: int, end: int, others: set[int]) -> tuple[int, int] | None:
     """The phone that begins a longer row of numbers, up to the first of ``others`` (where other
     personal data begins) that leaves a whole phone, or else as long as a phone can be."""
     count, longest = 0, None
@@ -110,6 +115,8 @@ class Finder:
         done = dict.fromkeys((*KINDS, "key"), 0)
         # Matches with too many digits for one card or phone, or with a wrong check digit.
         rows: dict[str, list[tuple[int, int]]] = {"card": [], "phone": []}
+        # Up to here no value can begin, as the stretch that was searched last holds no digit.
+        dry = 0
 
         def take(kind: str, start: int, end: int, good: bool) -> None:
             done[kind] = end
@@ -161,14 +168,18 @@ class Finder:
                 match = _KEY.match(text, at) if at >= done["account"] else None
                 if match and not (at and text[at - 1].isalnum()):
                     take("account", at, match.end(), True)
-            elif at >= done["account"] and not (at and text[at - 1].isalpha()):
+            elif (at >= done["account"] and not (at and text[at - 1].isalpha())
+                  and text[last + 1:last + 2] in _BETWEEN_STARTS and last + 8 >= dry):
                 match = _ASSIGNED.match(text, last + 1)
-                if match and len(match[1]) >= 6 and match.start(1) > last + 1:
+                if match is None:
+                    dry = _VALUE.match(text, _BETWEEN.match(text, last + 1).end()).end()
+                elif len(match[1]) >= 6 and match.start(1) > last + 1:
                     take("account", match.start(1), match.end(1), True)
         for row in rows["card"]:
             spans["inner_card"] += [("inner_card", *card) for card in inner_cards(text, *row)]
+        starts = sorted(start for kind in ("ip", "card", "inner_card") for _, start, _ in spans[kind])
         for row in rows["phone"]:
-            others = [start for kind in ("ip", "card", "inner_card") for _, start, _ in spans[kind] if row[0] < start < row[1]]
+            others = set(starts[bisect_right(starts, row[0]):bisect_left(starts, row[1])])
             phone = inner_phone(text, *row, others)
             if phone:
                 spans["inner_phone"].append(("inner_phone", *phone))

@@ -24,7 +24,7 @@ from feedpulse.llm.columnar import slices
 SPACE = "▁"
 #: How far the score of an unknown character lies below the lowest score of the vocabulary.
 UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1_000_000
+_REMEMBERED, _LONGEST = 1_000_000, 64
 
 
 def default_pieces_file() -> str:
@@ -86,7 +86,8 @@ class PieceCounter(dict):
                 score[done] = score[done - 1] + unknown
                 count[done] = count[done - 1] + len(text[done - 1].encode())
             single = False
-        self[word] = count[size]
+        if len(word) <= _LONGEST:
+            self[word] = count[size]
         return count[size]
 
     def pieces(self, text: str | None) -> int:

@@ -26,7 +26,8 @@ LABELLED_SAMPLE = 4000
 #: The words of a document that speak most clearly for a fault are averaged: a few, as one insult is enough
 #: to make a text toxic, and more, as junk shows in many words.
 CLEAREST = (2, 8)
-_REMEMBERED = 600_000
+#: Most words that are remembered, and the longest of them.
+_REMEMBERED, _LONGEST = 600_000, 64
 
 
 def word_cues(word: str) -> list[str]:
@@ -53,10 +54,12 @@ class Scorer(dict):
         self.model = model
 
     def __missing__(self, word: str) -> tuple[float, float]:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         found = [self.model.cues[cue] for cue in word_cues(word) if cue in self.model.cues]
-        value = self[word] = (max([0.0, *(x[0] for x in found)]), max([0.0, *(x[1] for x in found)]))
+        value = (max([0.0, *(x[0] for x in found)]), max([0.0, *(x[1] for x in found)]))
+        if len(word) <= _LONGEST:
+            if len(self) >= _REMEMBERED:
+                self.clear()
+            self[word] = value
         return value
 
     def measures(self, text: str | None) -> np.ndarray:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from feedpulse.llm import language_crf, personal_data, piece_counts, shingles, token_ids
@@ -103,3 +105,12 @@ def test_text_without_spaces_is_read_to_its_end():
     labeller = language_crf.Labeller(language_crf.fit(samples, rounds=40))
     start, rest = "".join(source.choices("abc", k=40)), "".join(source.choices("xyz", k=400))
     assert labeller.languages([start, start + rest])[0] == ["one", "two"]
+
+
+@pytest.mark.parametrize("text", ["token_" * 300_000, "tokenno_" * 250_000, "token: " + "token_" * 300_000 + "1",
+                                  "+1 234 567 890 123 456 1.2.3.4 " * 30_000])
+def test_personal_data_of_long_texts_takes_time_in_proportion(text):
+    """Made-up texts in which every cue or number could start another search through the rest."""
+    begun = time.process_time()
+    personal_data.Finder()(text)
+    assert time.process_time() - begun < 60
