@@ -16,12 +16,15 @@ from feedpulse.functions.numbers import ratio, round_half_even
 from feedpulse.functions.timeframes import as_date, date_lit, on_days
 from feedpulse.operators import kpis
 from feedpulse.plans.defaults import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from feedpulse.session import shared_dir, source_tag
 from feedpulse.sources import tables
 
 SERVICES = ["feed", "messenger", "all"]
 #: Result column and number of days of each rolling count.
 SPANS = {"dau": 1, "wau": 7, "mau": 30}
 DEFAULT_RUN_TIME = dt.time(19)
+#: Base-2 logarithm of the most user ids that a stored sketch keeps.
+SKETCH_SIZE = 15
 
 
 def active_days(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY,
@@ -88,6 +91,42 @@ def retention_cohorts(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRS
             .withColumn("retention", ratio("active", "size")))
 
 
+def store_day_sketches(spark: SparkSession, data_dir: str, first_day, last_day, store: str) -> DataFrame:
+    """Store one theta sketch of each day's users per service, and return what is stored.
+
+    Sketches keep the smallest of all hashed user ids, 2 ** 15 at most, whatever the number of rows.
+    """
+    logs = {"feed": tables.feed_actions(spark, data_dir), "messenger": tables.message_actions(spark, data_dir)}
+    for service, log in logs.items():
+        (log.where(on_days("time", first_day, last_day)).groupBy(F.to_date("time").alias("date"))
+         .agg(F.theta_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+         .write.mode("overwrite").parquet(f"{store}/service={service}"))
+    return spark.read.schema("date date, users binary, service string").parquet(store)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY,
+                     store: str | None = None) -> DataFrame:
+    """Estimated users of feed, messenger and both over every span of days in a range.
+
+    Spans are answered from the stored daily sketches alone.  The spans that begin on one day share a running
+    union, so each sketch is read once per first day.  Sketches of up to 32,768 users are exact; beyond that
+    the standard error is about 0.6 %, and for the overlap that divided by the root of its share of all users.
+    """
+    root = store or shared_dir(spark, "day_sketches", source_tag(data_dir))
+    sketches = store_day_sketches(spark, data_dir, first_day, last_day, root)
+    by_day = sketches.groupBy("date").pivot("service", ["feed", "messenger"]).agg(F.first("users"))
+    # One row per first day and later day: a number fixed by the range.
+    first = F.explode(F.sequence(date_lit(first_day), F.col("date")))
+    spans = kpis.calendar_range(spark, first_day, last_day).join(by_day, "date", "left").withColumn("first_date", first)
+    so_far = Window.partitionBy("first_date").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    merged = spans.select("first_date", F.col("date").alias("last_date"),
+                          *[F.theta_union_agg(s, SKETCH_SIZE).over(so_far).alias(s) for s in SERVICES[:2]])
+    both = F.theta_intersection("feed", "messenger")
+    return merged.select("first_date", "last_date", *[
+        F.coalesce(F.theta_sketch_estimate(c).cast("double"), F.lit(0.0)).alias(f"{name}_estimate")
+        for name, c in (("feed", F.col("feed")), ("messenger", F.col("messenger")), ("both", both))])
+
+
 def kpi_late_data(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY,
                   run_time: dt.time = DEFAULT_RUN_TIME) -> DataFrame:
     """Each daily KPI as its report saw it beside its value over all rows.

@@ -9,6 +9,7 @@ DEFAULT_AS_OF = "2025-03-30 14:50:00"
 DEFAULT_START = "2025-03-01 00:00:00"
 DEFAULT_END = "2025-03-31 00:00:00"
 DEFAULT_LAST_RUN = "2025-03-31 19:00:00"
+DEFAULT_LAST_REFRESH = "2025-04-05 19:00:00"
 DEFAULT_FIRST_DAY = "2025-03-01"
 DEFAULT_LAST_DAY = "2025-03-30"
 DEFAULT_UPSERT_LAST_DAY = "2025-03-03"

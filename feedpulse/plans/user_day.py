@@ -9,13 +9,16 @@ what they stored, read back from the sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse import schemas
-from feedpulse.functions.timeframes import report_day
+from feedpulse.functions.timeframes import as_date, as_datetime, ntz, on_any_day, on_days, report_day
 from feedpulse.operators import activity, slices
-from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from feedpulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, DEFAULT_LAST_REFRESH
 from feedpulse.session import reliable_checkpoint, shared_dir, source_tag
 from feedpulse.sources import sinks, tables
 
@@ -82,6 +85,51 @@ def user_day_backfill(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRS
     return sinks.read_day_partitions(spark, table, schemas.USER_DAY, first_day, last_day)
 
 
+def refresh_user_days(spark: SparkSession, data_dir: str, store: str, run_at, first_day=DEFAULT_FIRST_DAY,
+                      last_day=DEFAULT_LAST_DAY) -> DataFrame:
+    """Bring the user-day table below ``store`` up to the daily run at ``run_at``, rebuilding only touched days.
+
+    A run sees the rows that landed before it.  The instant up to which the logs have been read is stored after
+    each call; a day of the range is rebuilt if a row of it landed since.  Runs that were missed are
+    caught up in one go: ``refreshed_at`` is the run that would have rebuilt the day last.  A call that stopped
+    before storing its instant is simply repeated by the next one.  Returns the stored table.
+    """
+    table, marks = f"{store}/user_day", f"{store}/runs"
+    read_to = sinks.latest_mark(spark, marks)
+    run_at = as_datetime(run_at)
+    seen = [log.where(F.col("ingested_at") < ntz(run_at)) for log in _logs(spark, data_dir)]
+    fresh = [log.where(on_days("time", first_day, last_day)).select("time", "ingested_at") for log in seen]
+    if read_to is not None:
+        fresh = [log.where(F.col("ingested_at") >= ntz(read_to)) for log in fresh]
+    # A row belongs to the first run after it landed, and all rows from before the first day's run to that one.
+    clock = f"interval '{run_at:%H:%M:%S}' hour to second"
+    run = F.date_trunc("day", F.max("ingested_at") - F.expr(clock)).cast("timestamp_ntz") + F.expr(f"interval 1 day + {clock}")
+    first_run = ntz(f"{as_date(first_day)} {run_at:%H:%M:%S}")
+    touched = reliable_checkpoint(fresh[0].unionByName(fresh[1]).groupBy(F.to_date("time").alias("event_date"))
+                                  .agg(F.greatest(run, first_run).alias("refreshed_at")))
+    days = [r[0] for r in touched.select("event_date").collect()]  # one per day of the range at most
+    if days:
+        feed, messages = (log.where(on_any_day("time", days)) for log in seen)
+        rows = activity.user_day(feed, messages, first_day, last_day).join(F.broadcast(touched), "event_date")
+        (sinks.rebalance_by(sinks.conform(rows, REFRESHED), "event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table))
+    sinks.store_mark(spark, marks, run_at)
+    return sinks.read_day_partitions(spark, table, REFRESHED) if days or read_to else spark.createDataFrame([], REFRESHED)
+
+
+REFRESHED = T.StructType([*schemas.USER_DAY.fields, T.StructField("refreshed_at", T.TimestampNTZType())])
+
+
+def user_day_incremental(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY,
+                         last_run=DEFAULT_LAST_REFRESH, store: str | None = None) -> DataFrame:
+    """The user-day table as daily runs up to ``last_run`` leave it, late rows included.
+
+    Without a ``store`` of its own it starts from nothing; with one, it goes on from what is stored there.
+    """
+    root = store or shared_dir(spark, "user_day_incremental", source_tag(data_dir), uuid.uuid4().hex)
+    return refresh_user_days(spark, data_dir, root, last_run, first_day, last_day)
+
+
 def export_slices(long_slices: DataFrame, folder: str) -> None:
     """Write a long slice table as one tab-separated folder per dimension
     (``folder/dimension=gender``, ``=os``, ``=age``), each file with a header row.
@@ -196,3 +244,14 @@ FROM feed_actions WHERE {_STREAM_COUNTED} GROUP BY 2
 UNION ALL
 SELECT 'messenger', CAST(time AS DATE), count(DISTINCT user_id) FROM message_actions WHERE {_STREAM_COUNTED} GROUP BY 2
 """
+
+_SEEN = "ingested_at < TIMESTAMP '2025-04-05 19:00:00' AND CAST(time AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-30'"
+USER_DAY_INCREMENTAL_SQL = f"""
+WITH r AS (SELECT CAST(time AS DATE) AS event_date, ingested_at FROM feed_actions WHERE {_SEEN}
+           UNION ALL SELECT CAST(time AS DATE), ingested_at FROM message_actions WHERE {_SEEN}),
+t AS (SELECT event_date, min(run) AS refreshed_at
+      FROM (SELECT event_date, max(ingested_at) AS last_landed FROM r GROUP BY 1)
+      JOIN (SELECT unnest(generate_series(TIMESTAMP '2025-03-01 19:00:00', TIMESTAMP '2025-04-05 19:00:00', INTERVAL 1 DAY)) AS run)
+        ON run > last_landed GROUP BY 1)
+SELECT u.*, refreshed_at FROM ({user_day_where_sql(_SEEN)}) u JOIN t USING (event_date)
+"""

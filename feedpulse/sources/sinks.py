@@ -148,6 +148,24 @@ def commit_snapshot(df: DataFrame, root: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(f"{root}/{version}")
 
 
+# --------------------------------------------------------------------------
+# How far a log has been read
+# --------------------------------------------------------------------------
+
+def latest_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The latest instant stored at ``path``, or None if there is none."""
+    try:
+        return spark.read.schema("read_to timestamp_ntz").parquet(path).agg(F.max("read_to")).first()[0]
+    except AnalysisException:
+        # Nothing was stored yet, so the folder does not exist.
+        return None
+
+
+def store_mark(spark: SparkSession, path: str, instant: dt.datetime) -> None:
+    """Add an instant to the ones stored at ``path``."""
+    spark.createDataFrame([(instant,)], "read_to timestamp_ntz").coalesce(1).write.mode("append").parquet(path)
+
+
 # --------------------------------------------------------------------------
 # Tab-separated text
 # --------------------------------------------------------------------------
