@@ -11,9 +11,10 @@ logs are stacked into one stream and aggregated in two levels:
    all its keys are emitted in the same micro-batch, and ``foreachBatch``
    reduces them to the bucket's metrics row.
 
-Each micro-batch writes its bucket rows under ``metrics/batch_id=N`` and then
-judges those buckets against the trailing band of all stored buckets before
-them, writing ``alerts/batch_id=N`` and the outbox.  Writes are overwrites
+Each micro-batch that closes buckets writes their rows under ``metrics/batch_id=N`` and
+then judges them against the trailing band of the few buckets before them, writing
+``alerts/batch_id=N`` and the outbox.  Those few are kept between batches and read
+once after a start, so the work per closed bucket does not grow with what is stored.  Writes are overwrites
 keyed by the batch id and the outbox append skips stored keys, so replaying a
 batch after a failure repeats nothing; every verdict uses only buckets that
 closed earlier, so it is final when written.
@@ -21,7 +22,7 @@ closed earlier, so it is final when written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,8 @@ from feedpulse.streaming import clock, sources
 from feedpulse.streaming.sources import STATE_LAYOUT
 
 BUCKET_LENGTH = "15 minutes"
+#: Buckets that a verdict can depend on: the rows its band is smoothed over, and the history of the first of them.
+HISTORY = max(p.k // 2 + p.n for p in (anomaly.COUNT_PRESET, anomaly.RATIO_PRESET))
 ALERT_COLUMNS = ["metric", "ts", "value", "up", "low", "deviation"]
 ALERT_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
@@ -83,12 +86,19 @@ def bucket_metrics(user_buckets: DataFrame) -> DataFrame:
 
 
 def judge_buckets(history: DataFrame, new_buckets: DataFrame) -> DataFrame:
-    """Alert rows among ``new_buckets`` given all stored bucket rows."""
+    """Alert rows among ``new_buckets``, given them and the HISTORY bucket rows before them."""
     judged = anomaly.verdicts(intraday.to_long(history), ["metric"])
     return (judged.join(new_buckets.select("ts"), "ts", "left_semi")
             .where(F.col("is_alert")).select(*ALERT_COLUMNS))
 
 
+def last_buckets(spark: SparkSession, metrics_path: str, batch_id: int) -> list[Row]:
+    """The latest HISTORY bucket rows that batches before ``batch_id`` stored."""
+    stored = T.StructType([*schemas.INTRADAY.fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(stored).parquet(metrics_path).where(F.col("batch_id") < batch_id)
+    return rows.orderBy(F.desc("ts")).limit(HISTORY).select(*schemas.INTRADAY.fieldNames()).collect()
+
+
 def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob: str | None = None,
                         message_glob: str | None = None, lateness: str = DEFAULT_LATENESS,
                         disorder: str = DEFAULT_DISORDER, outbox: str | None = None,
@@ -104,17 +114,21 @@ def run_intraday_stream(spark: SparkSession, folder: str, root: str, feed_glob:
     for path, schema in ((metrics_path, schemas.INTRADAY), (alerts_path, ALERT_SCHEMA)):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
+    before: list[Row] | None = None
+
     def finish(batch: DataFrame, batch_id: int) -> None:
-        # Each step reads back what the previous one wrote, so the batch's
-        # input is computed once and every output is on shared storage
-        # before the next step uses it.
+        nonlocal before
         rows_path, found_path = f"{metrics_path}/batch_id={batch_id}", f"{alerts_path}/batch_id={batch_id}"
-        bucket_metrics(batch).write.mode("overwrite").parquet(rows_path)
-        rows = spark.read.schema(schemas.INTRADAY).parquet(rows_path)
-        if rows.isEmpty():  # no bucket closed, so there is nothing to judge
+        closed = bucket_metrics(batch).collect()  # one row per bucket that closed
+        if not closed:
             return
-        history = spark.read.schema(schemas.INTRADAY).parquet(metrics_path).select(*schemas.INTRADAY.fieldNames())
-        judge_buckets(history, rows).write.mode("overwrite").parquet(found_path)
+        if before is None:
+            before = last_buckets(spark, metrics_path, batch_id)
+        rows = spark.createDataFrame(closed, schemas.INTRADAY).coalesce(1)
+        rows.write.mode("overwrite").parquet(rows_path)
+        history = spark.createDataFrame([*before, *closed], schemas.INTRADAY)
+        judge_buckets(history, rows).coalesce(1).write.mode("overwrite").parquet(found_path)
+        before = sorted([*before, *closed], key=lambda row: row["ts"])[-HISTORY:]
         found = spark.read.schema(ALERT_SCHEMA).parquet(found_path)
         texts = found.select(
             F.lit("ops-alerts").alias("channel"), F.lit("alert").alias("kind"),

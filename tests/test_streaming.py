@@ -59,6 +59,9 @@ def test_restarts_match_batch(spark, landing, data_root):
         run_all()
     run_all()  # a restart with nothing new changes nothing
 
+    # Only batches that closed buckets have stored anything.
+    stored = [f for f in os.listdir(f"{roots['intraday']}/metrics") if f.startswith("batch_id=")]
+    assert spark.read.parquet(f"{roots['intraday']}/metrics").select("batch_id").distinct().count() == len(stored)
     con = duck(os.path.join(data_root, "sf0.001"))
     assert_same(stream_ingest.read_clean(spark, roots['ingest'], ingest.FEED_COLUMNS), con,
                 ingest.FEED_LOG_INGEST_SQL)
