@@ -5,8 +5,12 @@ a signature of 128 MinHash bytes.  The forest holds 16 sorted orders of all sign
 each rotated so that another eight bytes come first.  In an order, a document's
 candidates are the neighbours with the longest common prefix; it climbs to shorter
 prefixes until it has found similar partners, and in crowded regions it must share a
-longer prefix.  Similar neighbours form families.  Inside each family, full shingle sets
-are compared exactly, block against block, so a link does not depend on the estimate.
+longer prefix.  Similar neighbours form families.
+
+That search is short where many are alike, so a second one looks for what it left apart: all
+documents of different families that share the first bytes of an order are compared.  Inside
+each family, full shingle sets are compared exactly, block against block, so a link does
+not depend on the estimate.
 """
 
 from __future__ import annotations
@@ -15,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.columnar import bytes_matrix, overlapping_tables, runs, slices
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.families import block_pairs
+from feedpulse.llm.families import BUCKET_BLOCK, block_pairs, links_in_buckets
 from feedpulse.llm.neighbours import link_ahead, stars
 from feedpulse.llm.shingles import Shingler
 from feedpulse.session import reliable_checkpoint
@@ -30,6 +34,10 @@ SIGNATURE = TREES * DEPTH
 LEAST_PREFIX = 3
 #: Rows of a crowded region that are searched at the least prefix; each doubling asks for one byte more.
 CROWD = 64
+#: Bytes of an order that documents of different families share when they are compared, and one more where more
+#: than BUCKET_BLOCK share them.  Of the pairs that are alike by 80 %, one in 4,600 shares no such prefix in any of the
+#: orders, and one in 570 no longer one.
+SHARED_PREFIX = 4
 #: Most documents, and most shingles together, that a block of a family is planned for.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -69,6 +77,11 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
+def _least(similarity: float) -> float:
+    """Five standard deviations of the estimate below the wanted similarity."""
+    return similarity - 5 * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
+
+
 def _candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     """``(u, v)``: links from each document to a similar one near it in some sorted order."""
     rotated = F.concat(F.expr(f"substring(signature, tree * {DEPTH} + 1)"),
@@ -77,8 +90,7 @@ def _candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
               .select("tree", rotated.alias("sorted_signature"), "doc_id")
               .repartitionByRange("tree", "sorted_signature", "doc_id")
               .sortWithinPartitions("tree", "sorted_signature", "doc_id"))
-    # Five standard deviations of the estimate below the wanted similarity.
-    least = similarity - 5 * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
+    least = _least(similarity)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in overlapping_tables(batches, 40_000, 1_000):
@@ -106,6 +118,33 @@ def _candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     return forest.mapInArrow(link, "u long, v long")
 
 
+def _links_between_families(distinct: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """``(u, v)``: links that connect similar documents of different families which share a prefix in some order."""
+
+    def alike(some: np.ndarray, more: np.ndarray) -> np.ndarray:
+        out = np.empty((len(some), len(more)), bool)
+        for start in range(0, len(some), 32):
+            equal = some[start:start + 32, None] == more[None]
+            out[start:start + 32] = np.count_nonzero(equal, axis=2) >= _least(similarity) * SIGNATURE
+        return out
+
+    def prefix(bytes_: int) -> Column:
+        return F.xxhash64("tree", F.expr(f"substring(signature, tree * {DEPTH} + 1, {bytes_})"))
+
+    rows = (distinct.join(families, distinct["doc_id"] == families["id"], "left")
+            .select("doc_id", F.coalesce("component", "doc_id").alias("family"), "signature",
+                    F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+            .select(F.col("doc_id").alias("id"), "family", prefix(SHARED_PREFIX).alias("bucket"),
+                    prefix(SHARED_PREFIX + 1).alias("longer")))
+    # Most prefixes belong to one family alone; only the others need their signatures.
+    mixed = (rows.groupBy("bucket").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("n"))
+             .where("low != high").select("bucket", (F.col("n") > BUCKET_BLOCK).alias("crowded")))
+    shared = rows.join(mixed, "bucket").select("id", "family", F.when(F.col("crowded"), F.col("longer"))
+                                               .otherwise(F.col("bucket")).alias("bucket"))
+    signed = distinct.select(F.col("doc_id").alias("id"), F.col("signature").alias("sketch"))
+    return links_in_buckets(shared.join(signed, "id"), lambda column: bytes_matrix(column, SIGNATURE), alike)
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of sorted sets."""
     sizes = np.array([len(s) for s in sets])
@@ -180,7 +219,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     distinct = reliable_checkpoint(filled.groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"),
         F.min("signature").alias("signature")))
-    families = connected_components(_candidate_links(distinct, percent / 100))
+    nearby = reliable_checkpoint(connected_components(_candidate_links(distinct, percent / 100)))
+    more = _links_between_families(distinct, nearby, percent / 100)
+    families = connected_components(nearby.select(F.col("id").alias("u"), F.col("component").alias("v")).union(more))
     members = (distinct.join(families, distinct["doc_id"] == families["id"])
                .select(F.col("component").alias("family"), "doc_id", "n_shingles"))
     classes = connected_components(_exact_links(docs, members, width, percent))
