@@ -25,8 +25,8 @@ _MODULES = [user_day, report, audience, alerts, stored, ingest, logs, outbox, st
 
 
 def jobs() -> dict:
-    """Every public job function of the plans and streaming modules, by name:
-    those taking (spark, data_dir, ...) and returning a DataFrame."""
+    """Every public job function of the plans and streaming modules, by name: those
+    taking (spark, data_dir, and what has a default) and returning a DataFrame."""
     found = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -34,7 +34,8 @@ def jobs() -> dict:
                 continue
             signature = inspect.signature(fn)
             returns = signature.return_annotation
-            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
