@@ -159,6 +159,26 @@ def replayed_alerts(series: DataFrame, delay: str = "5 minutes", presets: dict[s
             .drop("run_day", "next_ts"))
 
 
+def seasonal_verdicts(series: DataFrame, keys: list[str], days: int = 28, metric_col: str = "metric") -> DataFrame:
+    """Every row judged against its series at the same hour of the ``days`` days before its own.
+
+    Adds ``pool_size`` (known values there), their quartiles ``q25`` and ``q75``, ``low`` and ``up`` (the quartiles widened
+    as in :func:`bands`, not smoothed) and ``is_alert``.  A pool smaller than the preset's ``n`` gives no band.
+    The four buckets of an hour share one frame, which is therefore evaluated once a day and hour.
+    """
+    window = (Window.partitionBy(*keys, "hour").orderBy("day").rangeBetween(-days, -1))
+    is_ratio = F.col(metric_col).isin(list(METRIC_PRESETS))
+    width, least = (F.when(is_ratio, getattr(RATIO_PRESET, part)).otherwise(getattr(COUNT_PRESET, part)) for part in ("a", "n"))
+    pooled = (series.withColumns({"hour": F.hour("ts"), "day": F.unix_date(F.to_date("ts"))})
+              .withColumns({"pool_size": F.count("value").over(window),
+                            "quartiles": F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(window)}))
+    known = F.col("pool_size") >= least
+    return (pooled.withColumns({"q25": F.when(known, F.col("quartiles")[0]), "q75": F.when(known, F.col("quartiles")[1])})
+            .withColumns({"low": F.col("q25") - width * (F.col("q75") - F.col("q25")),
+                          "up": F.col("q75") + width * (F.col("q75") - F.col("q25"))})
+            .withColumn("is_alert", is_alert()).drop("hour", "day", "quartiles"))
+
+
 def backtest(series: DataFrame, keys: list[str], widths: list[int], windows: list[int]) -> DataFrame:
     """How often each metric alerts with every band width ``a`` and history length ``n``.
 

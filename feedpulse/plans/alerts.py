@@ -254,6 +254,12 @@ def series_alert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", "segment", "ts", "value", "up", "low", "is_alert", "deviation")
 
 
+def series_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored point judged against the same hour of the 28 days before, so that the daily rhythm raises no alert."""
+    return anomaly.seasonal_verdicts(stored_points(spark, data_dir), SERIES_KEYS).select(
+        "metric", "segment", "ts", "value", "pool_size", "q25", "q75", "low", "up", "is_alert")
+
+
 def detector_backtest(spark: SparkSession, data_dir: str, widths=(2, 3, 4, 5), windows=(4, 7, 12)) -> DataFrame:
     """Alerts each stored metric would have raised under many detector settings."""
     return anomaly.backtest(stored_points(spark, data_dir), SERIES_KEYS, list(widths), list(windows))
@@ -446,6 +452,22 @@ FROM ({_STORED})
 """
 
 
+# Each point joined with all values of its pool.
+SERIES_SEASONAL_ALERTS_SQL = f"""
+WITH s AS ({_STORED}),
+p AS (SELECT s.metric, s.segment, s.ts, any_value(s.value) AS value, count(o.value) AS pool_size,
+             quantile_cont(o.value, 0.25) AS q25, quantile_cont(o.value, 0.75) AS q75,
+             CASE WHEN s.metric = 'cr' THEN 3 ELSE 4 END AS a, CASE WHEN s.metric = 'cr' THEN 7 ELSE 4 END AS n
+      FROM s LEFT JOIN s o ON o.metric = s.metric AND o.segment = s.segment AND hour(o.ts) = hour(s.ts)
+           AND CAST(o.ts AS DATE) BETWEEN CAST(s.ts AS DATE) - 28 AND CAST(s.ts AS DATE) - 1
+      GROUP BY s.metric, s.segment, s.ts),
+b AS (SELECT metric, segment, ts, value, pool_size, CASE WHEN pool_size >= n THEN q25 END AS q25,
+             CASE WHEN pool_size >= n THEN q75 END AS q75, CASE WHEN pool_size >= n THEN q25 - a * (q75 - q25) END AS low,
+             CASE WHEN pool_size >= n THEN q75 + a * (q75 - q25) END AS up FROM p)
+SELECT *, {_ALERT_SQL} AS is_alert FROM b
+"""
+
+
 def _backtest_sql() -> str:
     parts = []
     for n in (4, 7, 12):
