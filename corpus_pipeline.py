@@ -20,8 +20,7 @@ from feedpulse.session import shared_dir
 
 
 def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
