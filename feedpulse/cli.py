@@ -15,13 +15,13 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from feedpulse.plans import alerts, audience, ingest, logs, outbox, report, stored, user_day
+from feedpulse.plans import alerts, audience, ingest, logs, outbox, report, stored, user_day, users
 from feedpulse.session import build_session
 from feedpulse.streaming import daily as stream_daily
 from feedpulse.streaming import ingest as stream_ingest
 from feedpulse.streaming import intraday as stream_intraday
 
-_MODULES = [user_day, report, audience, alerts, stored, ingest, logs, outbox, stream_daily, stream_ingest, stream_intraday]
+_MODULES = [user_day, users, report, audience, alerts, stored, ingest, logs, outbox, stream_daily, stream_ingest, stream_intraday]
 
 
 def jobs() -> dict:

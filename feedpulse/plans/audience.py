@@ -74,6 +74,54 @@ def rolling_active_users(spark: SparkSession, data_dir: str, first_day=DEFAULT_F
     return counts.where(F.col("date") >= date_lit(first_day)).withColumn("stickiness", ratio("dau", "mau"))
 
 
+def user_growth(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY, last_day=DEFAULT_LAST_DAY,
+                week: int = 7) -> DataFrame:
+    """Users active in the week ending on each day, as new, retained and returned ones, and those who left.
+
+    Retained users were active in the week before too; returned ones were not, but earlier; gone ones were
+    active in the week before only.  Days outside the range count nowhere.
+
+    A user belongs to the trailing week from an active day on until a week has passed.  Active days at most a week
+    apart so make one spell, and each spell adds the user to a class on one date and takes it away on another.
+    Running sums over the few dates give the counts.
+    """
+    services = F.array(*[F.when(F.col(s), F.lit(s)) for s in SERVICES[:2]], F.lit(SERVICES[2]))
+    active = (active_days(spark, data_dir, first_day, last_day)
+              .select("user_id", "date", F.explode(F.array_compact(services)).alias("service")))
+    in_order = Window.partitionBy("user_id", "service").orderBy("date")
+    begins = F.coalesce(F.date_diff("date", F.lag("date").over(in_order)) > week, F.lit(True)).cast("int")
+    spells = (active.withColumn("begins", begins).withColumn("spell", F.sum("begins").over(in_order))
+              .groupBy("user_id", "service", "spell")
+              .agg(F.min("date").alias("start"), F.date_add(F.max("date"), week).alias("stop")))
+    previous = F.lag("stop").over(Window.partitionBy("user_id", "service").orderBy("spell"))
+    spells = spells.withColumn("previous", previous)
+
+    def during(kind: str, start, stop):
+        """The user is in the class from ``start`` up to the day before ``stop``, if that is any day."""
+        return [F.when(start < stop, F.struct(F.lit(kind).alias("kind"), day.alias("day"), F.lit(change).alias("change")))
+                for day, change in ((start, 1), (stop, -1))]
+
+    start, stop = F.col("start"), F.col("stop")
+    steps = F.array_compact(F.array(
+        *during("active", start, stop), *during("last_week", F.date_add(start, week), F.date_add(stop, week)),
+        *during("new_users", F.when(F.col("previous").isNull(), start), F.date_add(start, week)),
+        # Both weeks hold days of this spell, or the week before still holds the end of the previous spell.
+        *during("retained", F.date_add(start, week), stop),
+        *during("retained", start, F.when(F.col("previous").isNotNull(), F.least(stop, F.date_add("previous", week))))))
+    kinds = ["active", "last_week", "new_users", "retained"]
+    daily = (spells.select("service", F.inline(steps)).groupBy("service", "day")
+             .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("change"))).alias(kind) for kind in kinds]))
+    calendar = (kpis.calendar_range(spark, first_day, last_day).withColumnRenamed("date", "day")
+                .select("day", F.explode(F.array(*map(F.lit, SERVICES))).alias("service")))
+    so_far = Window.partitionBy("service").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (calendar.join(daily, ["service", "day"], "left")
+            .select("service", F.col("day").alias("date"),
+                    *[F.coalesce(F.sum(kind).over(so_far), F.lit(0)).alias(kind) for kind in kinds])
+            .select("service", "date", "active", "new_users", "retained",
+                    (F.col("active") - F.col("new_users") - F.col("retained")).alias("returned"),
+                    (F.col("last_week") - F.col("retained")).alias("gone")))
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str, first_day=DEFAULT_FIRST_DAY,
                       last_day=DEFAULT_LAST_DAY) -> DataFrame:
     """For the users first seen on each day of a range, how many are active on every later day."""
@@ -181,6 +229,22 @@ c AS (SELECT cal.service, cal.date, count(DISTINCT user_id) FILTER (WHERE s.date
 SELECT *, dau / nullif(mau, 0) AS stickiness FROM c
 """
 
+USER_GROWTH_SQL = _ACTIVE_SQL + """,
+s AS (SELECT * FROM a UNION SELECT 'all', date, user_id FROM a),
+cal AS (SELECT service, CAST(d AS DATE) AS day
+        FROM generate_series(DATE '2025-03-01', DATE '2025-03-30', INTERVAL 1 DAY) t(d),
+             (VALUES ('feed'), ('messenger'), ('all')) v(service)),
+u AS (SELECT cal.service, day, user_id, bool_or(date > day - 7) AS this_week,
+             bool_or(date BETWEEN day - 13 AND day - 7) AS last_week, min(date) > day - 7 AS is_new
+      FROM cal JOIN s ON s.service = cal.service AND date BETWEEN DATE '2025-03-01' AND day GROUP BY 1, 2, 3)
+SELECT service, day AS date, count(*) FILTER (WHERE this_week) AS active,
+       count(*) FILTER (WHERE this_week AND is_new) AS new_users,
+       count(*) FILTER (WHERE this_week AND last_week) AS retained,
+       count(*) FILTER (WHERE this_week AND NOT last_week AND NOT is_new) AS returned,
+       count(*) FILTER (WHERE last_week AND NOT this_week) AS gone
+FROM cal LEFT JOIN u USING (service, day) GROUP BY 1, 2
+"""
+
 RETENTION_COHORTS_SQL = _ACTIVE_SQL + """,
 d AS (SELECT DISTINCT user_id, date FROM a WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-30'),
 f AS (SELECT user_id, min(date) AS cohort FROM d GROUP BY 1),
