@@ -18,6 +18,8 @@ from feedpulse.llm.stages import stored
 SPACE = r"[\x20\x09-\x0D]+"
 #: Character classes, taken out of the text one after another; what is left is a class of its own.
 CLASSES = ("[a-z]+", r"[\x20\t]+", "[A-Z]+", r"\p{L}+", r"[.,;:'\"()-]+", r"[\n-\r]+", "[0-9]+", "[!?]+")
+#: No class above holds any of these, so they are counted in what is left.
+SYMBOLS = "[#*$%&|<>]"
 #: Words in a repeated passage, and how many common words each language is known by.
 WINDOW, COMMON_WORDS = 5, 24
 
@@ -66,15 +68,24 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """Characters of each class, as an array."""
+    """Characters of each class, then all others, then the symbols among these, as an array."""
     def step(rest: Column, classes: tuple[str, ...]) -> Column:
         if not classes:
-            return F.array(F.length(rest))
+            return F.array(F.length(rest), F.regexp_count(rest, F.lit(SYMBOLS)))
         return _let(F.regexp_replace(rest, classes[0], ""), lambda left: F.concat(
             F.array(F.length(rest) - F.length(left)), step(left, classes[1:])))
     return step(text, CLASSES)
 
 
+def _characters(text: Column) -> Column:
+    """Characters in words, symbols and the shares of all classes, from one pass over the text."""
+    blank = [CLASSES.index(r"[\x20\t]+"), CLASSES.index(r"[\n-\r]+")]
+    return _let(_class_counts(text), lambda counts: F.struct(
+        (F.length(text) - counts[blank[0]] - counts[blank[1]]).cast("long").alias("word_chars"),
+        counts[len(CLASSES) + 1].cast("long").alias("n_symbols"),
+        _shares(F.slice(counts, 1, len(CLASSES) + 1)).alias("chars")))
+
+
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and all other words together, as an array."""
     return _let(F.filter(words, lambda word: F.array_contains(common, word)), lambda known: F.array(
@@ -127,12 +138,10 @@ def judge_documents(docs: DataFrame, most_divergence: float = 0.3, chance: float
         "doc_id", "lang",
         _let(_words_of(F.col("text")), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             _shares(_word_counts(words, common)).alias("usual"))).alias("count"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _shares(_class_counts(F.col("text"))).alias("chars")).select("doc_id", "lang", "count.*", "n_symbols", "n_dup_lines", "chars"))
+        _characters(F.col("text")).alias("characters")).select("doc_id", "lang", "count.*", "characters.*", "n_dup_lines"))
 
     def mean(column: str, size: int) -> Column:
         return F.array(*(F.avg(F.col(column)[n]) for n in range(size))).alias(f"mean_{column}")
