@@ -4,7 +4,8 @@ Every document of a source gets the same expected number of copies, the source's
 its size.  Documents are laid in a row, their expected copies are summed up from the first on,
 and a document is taken once for each whole number its part of the sum passes, after one random
 offset per source.  So a document is taken either the number of times expected rounded
-down or rounded up, and the total is right to within one document.
+down or rounded up, and the total is right to within one document.  Documents differ in size, so of
+several random offsets each source uses the one whose words come nearest to its target.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from feedpulse.session import reliable_checkpoint
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents whose order is found in one task at most, about.
 BUCKET = 50_000
+#: Random offsets tried for each source.
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -54,7 +57,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = 1.
         seed: int = 1) -> DataFrame:
     """How often each document is taken so that the sources meet their target weights.
 
-    ``docs`` needs ``doc_id`` (unique), ``text`` and ``source``; other columns are ignored.  Returns one row per
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  Returns one row per
     document: ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (of its source), ``copies`` and ``taken``
     (``copies`` times ``size``).  Documents without a source form a source of their own.  A source without
     any words is not taken.  The same input and ``seed`` give the same copies.  An empty table gives an
@@ -73,28 +76,48 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = 1.
     earlier = F.coalesce(F.sum("n").over(
         Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     targets = source_targets(sizes, weights, total, most)
-    offset = F.pmod(F.xxhash64("c.source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     plan = (counts.withColumn("earlier", earlier).alias("c")
             .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-            .select("c.source", "bucket", "earlier", "source_size", "target", offset.alias("offset")))
+            .select("c.source", "bucket", "earlier", "source_size", "target"))
 
     # Every other bucket runs from large to small, so sizes change little where buckets meet.
     along = F.when(F.col("bucket") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
     ranked = placed.withColumn("within", F.row_number().over(
         Window.partitionBy("source", "bucket").orderBy(along, "doc_id")))
-    position = F.col("earlier") + F.col("within")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = F.floor(position * expected + F.col("offset")) - F.floor((position - 1) * expected + F.col("offset"))
-    return (ranked.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
-                                   & (F.col("d.bucket") == F.col("p.bucket")))
-            .select("doc_id", "size", "source_size", "target", F.least(copies, F.ceil(F.lit(most))).alias("copies"))
+    laid = reliable_checkpoint(
+        ranked.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
+                               & (F.col("d.bucket") == F.col("p.bucket")))
+        .select("doc_id", "d.source", "size", "source_size", "target", expected.alias("expected"),
+                (F.col("earlier") + F.col("within")).alias("position")))
+
+    def copies(offset: Column) -> Column:
+        passed = F.floor(F.col("position") * F.col("expected") + offset)
+        return F.least(passed - F.floor((F.col("position") - 1) * F.col("expected") + offset), F.ceil(F.lit(most)))
+
+    def offset(n: int) -> Column:
+        return F.pmod(F.xxhash64("source", F.lit(seed), F.lit(n)), F.lit(1 << 30)) / float(1 << 30)
+
+    miss = [F.abs(F.sum(copies(offset(n)) * F.col("size")) - F.first("target")) for n in range(OFFSETS)]
+    best = (laid.groupBy("source").agg(F.least(*[F.struct(m.alias("miss"), F.lit(n).alias("n")) for n, m in enumerate(miss)])["n"].alias("n"))
+            .select(F.col("source").alias("of"), F.element_at(F.array(*[offset(n) for n in range(OFFSETS)]), F.col("n") + 1).alias("offset")))
+    return (laid.join(best, F.col("source").eqNullSafe(F.col("of")))
+            .select("doc_id", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = 1.5, most: float = 2.0,
                     seed: int = 1) -> DataFrame:
-    """The mix itself: each row of ``docs`` with all its columns, once per copy taken."""
-    copies = mix(docs, weights, total, most, seed).select(F.col("doc_id").alias("taken_id"), F.col("copies").cast("int"))
-    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("taken_id"))
-    return (whole.join(copies.where("copies > 0"), "taken_id")
+    """The mix itself: each row of ``docs`` with all its columns, once per copy taken.
+
+    Rows that share a ``doc_id`` are taken one by one, each as often as the mix says for one of them.
+    """
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("taken_id").orderBy(order)))
+
+    copies = numbered(mix(docs, weights, total, most, seed).select(
+        F.col("doc_id").alias("taken_id"), F.col("copies").cast("int")), "copies")
+    whole = numbered(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("taken_id"),
+                                 F.xxhash64("text").alias("mark")), "mark")
+    return (whole.join(copies.where("copies > 0"), ["taken_id", "nth"])
             .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -110,9 +110,21 @@ def test_mix_meets_targets(spark, docs, empty):
     copies = Counter(r["doc_id"] for r in mixing.mixed_documents(docs).collect())
     assert copies == {r["doc_id"]: r["copies"] for r in mixing.mix(docs).collect() if r["copies"]}
     assert mixing.mixed_documents(docs).columns == docs.columns
+    twice = docs.union(docs)
+    assert mixing.mixed_documents(twice).count() == mixing.mix(twice).agg({"copies": "sum"}).first()[0]
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_takes_the_nearest_offset(spark):
+    """A lone source of unequal documents: no offset tried comes nearer to the target than the mix does."""
+    sizes = [1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233]
+    docs = _documents(spark, [(i, "w " * n, "en", "a") for i, n in enumerate(sizes)])
+    target = 0.7 * sum(sizes)
+    taken = mixing.mix(docs, total=0.7).agg({"taken": "sum"}).first()[0]
+    sums = [sum(n * (int((i + 1) * 0.7 + k / 1000) - int(i * 0.7 + k / 1000)) for i, n in enumerate(sizes)) for k in range(1000)]
+    assert taken in sums and abs(taken - target) == min(abs(s - target) for s in sums)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random_ = np.random.default_rng(7)
