@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents' tokens into sequences of at most 1024."""
-    return pack_documents(docs)
+    """Lay the documents' tokens into sequences of at most 1024: one row per piece, with its place and token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

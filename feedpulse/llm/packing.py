@@ -70,20 +70,25 @@ def bin_patterns(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return patterns
 
 
-def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: int) -> DataFrame:
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+
+
+def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: int, with_ids: bool = False) -> DataFrame:
     """Token sequences of whole documents, cut only where longer than ``capacity``.
 
-    One row per piece with its checksum and the partition it came from.  The first piece of a
-    cut document takes the odd rest, so all others fill a bin exactly.
+    One row per piece with its checksum, its ``ids`` if wanted, and the partition it came from.  The first piece
+    of a cut document takes the odd rest, so all others fill a bin exactly.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_encoder(tokenizer_file)
         end = end_id.to_bytes(4, "little")
         for batch in slices(batches, "text"):
-            rows = []
+            rows, tokens = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encode(text) + end
+                if with_ids:
+                    tokens.append(ids)
                 size = len(ids) // 4
                 start, stop = 0, size % capacity or min(size, capacity)
                 piece = 0
@@ -91,16 +96,20 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: in
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
                     piece, start, stop = piece + 1, stop, stop + capacity
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+            if with_ids:
+                ends = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(tokens), np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     return (docs.select("doc_id", "text")
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+            .mapInArrow(cut, PIECE + ", ids array<int>" * with_ids)
             .withColumn("part", F.spark_partition_id()))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_file: str | None = None,
-                   end_id: int = 2) -> DataFrame:
+                   end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as possible.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty text is
@@ -108,14 +117,16 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_file: str |
     gives an empty result.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
-    it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place in the sequence, without gaps).
+    it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place in the sequence, without gaps),
+    and with ``with_ids`` also ``ids``, the tokens themselves.
 
     Bins are planned from the number of pieces of each length, at most ``capacity`` numbers
     however large the corpus is.  A piece finds its bin from its rank among the pieces of
     its length.  Ranks come from counts per partition and length, so no length, however
     common, is gathered in one task.
     """
-    pieces = reliable_checkpoint(token_pieces(docs, capacity, tokenizer_file or default_tokenizer_file(), end_id))
+    pieces = reliable_checkpoint(token_pieces(docs, capacity, tokenizer_file or default_tokenizer_file(), end_id,
+                                              with_ids))
     counts = reliable_checkpoint(pieces.groupBy("part", "length").agg(F.count("*").alias("n")))
     by_length = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
 
@@ -144,14 +155,14 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_file: str |
                 sequence[rows] = bin_id + (ranks[rows] - begin) // n
                 offset[rows] = at + (ranks[rows] - begin) % n * length
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                [*batch.columns[:5], pa.array(sequence), pa.array(offset), *batch.columns[6:]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *batch.schema.names[6:]])
 
     before = (counts.withColumn("before", F.sum("n").over(
         Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
         .select("part", "length", F.coalesce("before", F.lit(0)).alias("before")))
     within = F.row_number().over(Window.partitionBy("part", "length").orderBy("doc_id", "piece"))
     return (pieces.withColumn("within", within).join(before, ["part", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("within") - 1).alias("rank"))
-            .mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                               "sequence_id long, offset long"))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("within") - 1).alias("rank"),
+                    *["ids"] * with_ids)
+            .mapInArrow(place, PIECE + ", sequence_id long, offset long" + ", ids array<int>" * with_ids))

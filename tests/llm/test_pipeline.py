@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from feedpulse.llm.token_ids import default_tokenizer_file
 
 
 def test_stages_on_odd_documents(spark, sf0001):
@@ -28,3 +30,13 @@ def test_stages_on_odd_documents(spark, sf0001):
     fill = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert packed.join(before, "doc_id", "left_anti").count() == 0
     assert fill.count() > 0 == fill.where("n > 1024 or n != end").count()
+    # The pieces of a document, put together, spell its masked text.
+    texts = {r["doc_id"]: r["text"] for r in before.collect()}
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    found = {}
+    for r in packed.collect():
+        assert len(r["ids"]) == r["length"]
+        found.setdefault(r["doc_id"], {})[r["start"]] = r["ids"]
+    for doc_id, pieces in found.items():
+        ids = [i for start in sorted(pieces) for i in pieces[start]]
+        assert ids == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2]
