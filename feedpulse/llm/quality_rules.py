@@ -33,33 +33,30 @@ def _words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in passages of WINDOW words that the array holds more than once."""
+def _with_repeated_words(docs: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: how many of ``words`` lie in passages of WINDOW words that the text holds more than once.
 
-    def covered(places: Column) -> Column:
-        """Words under the windows that begin at the given ascending places."""
-        start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("total"))
-        return F.aggregate(places, start, lambda done, at: F.struct(
-            at.alias("last"), (done["total"] + F.least(F.lit(WINDOW), at - done["last"])).alias("total")))["total"]
-
-    def twins(passages: Column) -> Column:
-        """Places of the passages that occur twice or more, from (hash, place) pairs in order."""
-        def has_twin(pair: Column, n: Column) -> Column:
-            return (F.coalesce(F.get(passages, n - 1)["hash"] == pair["hash"], F.lit(False))
-                    | F.coalesce(F.get(passages, n + 1)["hash"] == pair["hash"], F.lit(False)))
-        return F.sort_array(F.transform(F.filter(passages, has_twin), lambda pair: pair["place"]))
-
-    def count(hashes: Column) -> Column:
-        pairs = F.transform(hashes, lambda value, n: F.struct(value.alias("hash"), n.alias("place")))
-        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(repeats, _let(F.sort_array(pairs), lambda ordered: covered(twins(ordered)))).otherwise(0)
-
-    def passages(codes: Column) -> Column:
-        whole = F.slice(codes, 1, F.greatest(F.size(codes) - (WINDOW - 1), F.lit(0)))
-        return F.transform(whole, lambda code, n: F.xxhash64(code, *(F.get(codes, n + i) for i in range(1, WINDOW))))
-
-    codes = F.transform(words, lambda word: F.xxhash64(word))
-    return _let(codes, lambda known: _let(passages(known), count))
+    Each step is a column of its own, so that sets and sorts run as compiled code on plain numbers; inside
+    one nested function they would be interpreted value by value.
+    """
+    codes, passages, ordered, places = (F.col(c) for c in ("codes", "passages", "ordered", "places"))
+
+    def has_twin(pair: Column, n: Column) -> Column:
+        return (F.coalesce(F.get(ordered, n - 1)["hash"] == pair["hash"], F.lit(False))
+                | F.coalesce(F.get(ordered, n + 1)["hash"] == pair["hash"], F.lit(False)))
+
+    whole = F.slice(codes, 1, F.greatest(F.size(codes) - (WINDOW - 1), F.lit(0)))
+    pairs = F.transform(passages, lambda value, n: F.struct(value.alias("hash"), n.alias("place")))
+    start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("total"))
+    covered = F.aggregate(places, start, lambda done, at: F.struct(
+        at.alias("last"), (done["total"] + F.least(F.lit(WINDOW), at - done["last"])).alias("total")))["total"]
+    return (docs.withColumn("codes", F.transform("words", lambda word: F.xxhash64(word)))
+            .withColumn("passages", F.transform(whole, lambda code, n: F.xxhash64(
+                code, *(F.get(codes, n + i) for i in range(1, WINDOW)))))
+            .withColumn("ordered", F.when(F.size(F.array_distinct(passages)) < F.size(passages), F.sort_array(pairs)))
+            .withColumn("places", F.sort_array(F.transform(F.filter(ordered, has_twin), lambda pair: pair["place"])))
+            .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
+            .drop("codes", "passages", "ordered", "places"))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -86,11 +83,10 @@ def _characters(text: Column) -> Column:
         _shares(F.slice(counts, 1, len(CLASSES) + 1)).alias("chars")))
 
 
-def _word_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, and all other words together, as an array."""
-    return _let(F.filter(words, lambda word: F.array_contains(common, word)), lambda known: F.array(
-        *(F.coalesce(F.size(known) - F.size(F.array_remove(known, F.get(common, F.lit(n)))), F.lit(0))
-          for n in range(COMMON_WORDS)), F.size(words) - F.size(known)))
+def _word_counts(words: Column, known: Column, common: Column) -> Column:
+    """How often each common word occurs, and all other words together, as an array; ``known`` are the common ones."""
+    return F.array(*(F.coalesce(F.size(known) - F.size(F.array_remove(known, F.get(common, F.lit(n)))), F.lit(0))
+                     for n in range(COMMON_WORDS)), F.size(words) - F.size(known))
 
 
 def _shares(counts: Column) -> Column:
@@ -132,16 +128,16 @@ def judge_documents(docs: DataFrame, most_divergence: float = 0.3, chance: float
     """
     lang = F.coalesce("lang", F.lit("und")) if "lang" in docs.columns else F.lit("und")
     texts = docs.select("doc_id", lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = _words_of(F.col("text"))
     common = F.coalesce("common", F.array().cast("array<string>"))
-    measured = stored(texts.join(stored(common_words(texts)), "lang", "left").select(
-        "doc_id", "lang",
-        _let(_words_of(F.col("text")), lambda words: F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
-            _shares(_word_counts(words, common)).alias("usual"))).alias("count"),
-        _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
-        _characters(F.col("text")).alias("characters")).select("doc_id", "lang", "count.*", "characters.*", "n_dup_lines"))
+    split = texts.join(stored(common_words(texts)), "lang", "left").select(
+        "doc_id", "lang", common.alias("common"), _words_of(F.col("text")).alias("words"),
+        _characters(F.col("text")).alias("characters"), _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"))
+    known = F.filter("words", lambda word: F.array_contains("common", word))
+    counted = split.withColumn("known", known).withColumn(
+        "counts", _word_counts(F.col("words"), F.col("known"), F.col("common")))
+    measured = stored(_with_repeated_words(counted).select(
+        "doc_id", "lang", F.size("words").cast("long").alias("n_words"), "n_repeat_words", "n_dup_lines", "characters.*",
+        _shares(F.col("counts")).alias("usual")))
 
     def mean(column: str, size: int) -> Column:
         return F.array(*(F.avg(F.col(column)[n]) for n in range(size))).alias(f"mean_{column}")
