@@ -4,9 +4,10 @@ An event counts iff ``time <= ingested_at < bucket end + lateness``.  Both
 logs are stacked into one stream and aggregated in two levels:
 
 1. a watermarked streaming aggregate keyed by (bucket close, bucket, service,
-   user) counts each user's rows, views and likes; keys are spread over all
-   state partitions, so a hot user or a busy bucket never holds a set of ids
-   in one state row;
+   share of the users) counts rows, views and likes and keeps the share's distinct
+   user ids.  State is written, scanned and removed by key, so its cost follows the
+   number of buckets rather than that of active users, while a busy bucket still
+   spreads over all state partitions;
 2. when ingestion passes a bucket's close (see :mod:`feedpulse.streaming.clock`)
    all its keys are emitted in the same micro-batch, and ``foreachBatch``
    reduces them to the bucket's metrics row.
@@ -37,6 +38,8 @@ from feedpulse.streaming import clock, sources
 from feedpulse.streaming.sources import STATE_LAYOUT
 
 BUCKET_LENGTH = "15 minutes"
+#: A bucket's users are dealt by id into so many shares, each one state row.
+USER_SHARES = 64
 #: Buckets that a verdict can depend on: the rows its band is smoothed over, and the history of the first of them.
 HISTORY = max(p.k // 2 + p.n for p in (anomaly.COUNT_PRESET, anomaly.RATIO_PRESET))
 ALERT_COLUMNS = ["metric", "ts", "value", "up", "low", "deviation"]
@@ -52,7 +55,10 @@ ALERT_SCHEMA = T.StructType([
 
 def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = DEFAULT_LATENESS,
                          disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """Level one: (evt, ts, service, user_id, n, views, likes) per closed bucket."""
+    """Level one: (evt, ts, service, share, users, no_user, n, views, likes) per share of a closed bucket's users.
+
+    ``users`` holds the distinct ids; ``no_user`` is 1 if rows without an id count as one more user.
+    """
     delay = clock.delay_text(BUCKET_LENGTH, lateness, disorder)
     parts = []
     for log, service, action in ((feed, "feed", F.col("action")),
@@ -63,8 +69,11 @@ def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = D
         payload = [ts.alias("ts"), F.lit(service).alias("service"), F.col("user_id"), action.alias("action")]
         parts.append((log, close, counted, payload))
     data = clock.clocked_union(parts, delay, disorder)
-    return (data.groupBy("evt", "ts", "service", "user_id")
-            .agg(F.count(F.lit(1)).alias("n"),
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).cast("int").alias("share")
+    return (data.groupBy("evt", "ts", "service", share)
+            .agg(F.collect_set("user_id").alias("users"),
+                 F.max(F.col("user_id").isNull().cast("int")).alias("no_user"),
+                 F.count(F.lit(1)).alias("n"),
                  F.count(F.when(F.col("action") == "view", 1)).alias("views"),
                  F.count(F.when(F.col("action") == "like", 1)).alias("likes")))
 
@@ -72,14 +81,15 @@ def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = D
 def bucket_metrics(user_buckets: DataFrame) -> DataFrame:
     """Level two: one intraday metrics row per bucket."""
     feed, msg = F.col("service") == "feed", F.col("service") == "messenger"
+    users = F.size("users") + F.col("no_user")
 
     def total(cond, value):
         return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast("bigint")
 
     agg = user_buckets.groupBy("ts").agg(
-        F.count(F.when(feed, 1)).alias("user_feed"), total(feed, F.col("views")).alias("views"),
+        total(feed, users).alias("user_feed"), total(feed, F.col("views")).alias("views"),
         total(feed, F.col("likes")).alias("likes"),
-        F.count(F.when(msg, 1)).alias("user_message"), total(msg, F.col("n")).alias("message"))
+        total(msg, users).alias("user_message"), total(msg, F.col("n")).alias("message"))
     return agg.select("ts", F.to_date("ts").alias("date"), hour_minute("ts").alias("hm"),
                       "user_feed", "views", "likes", ratio("likes", "views").alias("cr"),
                       "user_message", "message")

@@ -9,6 +9,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from feedpulse.plans import alerts, ingest, user_day
@@ -75,6 +76,18 @@ def test_restarts_match_batch(spark, landing, data_root):
                 user_day.STREAM_DAU_SQL)
 
 
+def test_state_rows_of_a_bucket_do_not_grow_with_its_users(spark):
+    landed = F.lit("2025-03-05 12:05:00").cast("timestamp_ntz")
+    users = 5000
+    rows = spark.range(2 * users).select(
+        (F.col("id") % users).alias("user_id"), (F.col("id") + 1).alias("receiver_id"), F.lit("view").alias("action"),
+        landed.alias("time"), landed.alias("ingested_at"))
+    state = intraday.counted_user_buckets(rows, rows).cache()
+    assert state.count() <= 2 * intraday.USER_SHARES
+    found = intraday.bucket_metrics(state).collect()
+    assert [(r["user_feed"], r["views"], r["user_message"], r["message"]) for r in found] == [(users, 2 * users) * 2]
+
+
 def test_streams_read_folders_of_part_files(spark, data_root):
     source, folder = os.path.join(data_root, "sf0.001"), fresh()
     for name in ("feed_actions", "message_actions"):
