@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
-from feedpulse.plans import users
+from feedpulse.plans import alerts, users
 from feedpulse.sources.sinks import conform
 
 MERGED = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
@@ -44,6 +44,7 @@ def merging(spark):
 JOBS = {
     "message_receiver_attributes": users.message_receiver_attributes,
     "user_sessions": users.user_sessions,
+    "series_alert_latest": alerts.series_alert_latest,
 }
 
 
