@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
-from feedpulse.plans import alerts, users
+from feedpulse.plans import alerts, user_day, users
+from feedpulse.plans.defaults import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from feedpulse.sources.sinks import conform
 
 MERGED = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
@@ -45,6 +46,7 @@ JOBS = {
     "message_receiver_attributes": users.message_receiver_attributes,
     "user_sessions": users.user_sessions,
     "series_alert_latest": alerts.series_alert_latest,
+    "user_day_backfill": lambda spark, folder: user_day.user_day_rows(spark, folder, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY),
 }
 
 
