@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+#: Bytes of one batch between Spark and a Python worker.  Both hold several copies of a batch at a time.
+BATCH_BYTES = 4 << 20
+
+
+def map_small_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                      schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` for rows with long values: batches end at :data:`BATCH_BYTES`, not only at a number of rows.
+
+    The limit is a setting of the session and stays in force for its later queries.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:

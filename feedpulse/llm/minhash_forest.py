@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columnar import bytes_matrix, overlapping_tables, runs, slices
+from feedpulse.llm.columnar import bytes_matrix, map_small_batches, overlapping_tables, runs, slices
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.families import BUCKET_BLOCK, block_pairs, links_in_buckets
 from feedpulse.llm.neighbours import link_ahead, stars
 from feedpulse.llm.shingles import Shingler
+from feedpulse.llm.worker_memory import remembered
 from feedpulse.session import reliable_checkpoint
 
 TREES, DEPTH = 16, 8
@@ -57,7 +58,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_shingles, set_key, signature)`` of every document, over its whole text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
+        shingler = remembered(Shingler, width)
         random = np.random.default_rng(20)
         factors = random.integers(0, 1 << 32, SIGNATURE, np.uint32) | np.uint32(1)
         offsets = random.integers(0, 1 << 32, SIGNATURE, np.uint32)
@@ -73,8 +74,8 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(signed, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+    return map_small_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def _least(similarity: float) -> float:
@@ -171,7 +172,7 @@ def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     """``(u, v)``: links confirmed on full sets between the documents of each family."""
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
+        shingler = remembered(Shingler, width)
         for batch in slices(batches, "text"):
             sets = [shingler(text).tobytes() for text in batch.column(3).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())],
@@ -196,10 +197,10 @@ def _exact_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     wanted = members.join(sizes, "family").select("family", "doc_id", "blocks")
     sets = (wanted.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
             .select("family", "doc_id", "blocks", "text")
-            .mapInArrow(reduce_texts, "family long, doc_id long, blocks long, shingles binary"))
+            .transform(map_small_batches, reduce_texts, "family long, doc_id long, blocks long, shingles binary"))
     return (block_pairs(sets, "doc_id").repartition("family", "pair")
             .sortWithinPartitions("family", "pair").select("family", "pair", "doc_id", "block", "shingles")
-            .mapInArrow(compare, "u long, v long"))
+            .transform(map_small_batches, compare, "u long, v long"))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

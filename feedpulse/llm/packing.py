@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.llm.columnar import slices
+from feedpulse.llm.columnar import map_small_batches, slices
 from feedpulse.llm.token_ids import default_tokenizer_file, shared_encoder
 from feedpulse.session import reliable_checkpoint
 
@@ -104,7 +104,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: in
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     return (docs.select("doc_id", "text")
-            .mapInArrow(cut, PIECE + ", ids array<int>" * with_ids)
+            .transform(map_small_batches, cut, PIECE + ", ids array<int>" * with_ids)
             .withColumn("part", F.spark_partition_id()))
 
 
@@ -165,4 +165,4 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer_file: str |
     return (pieces.withColumn("within", within).join(before, ["part", "length"])
             .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("within") - 1).alias("rank"),
                     *["ids"] * with_ids)
-            .mapInArrow(place, PIECE + ", sequence_id long, offset long" + ", ids array<int>" * with_ids))
+            .transform(map_small_batches, place, PIECE + ", sequence_id long, offset long" + ", ids array<int>" * with_ids))

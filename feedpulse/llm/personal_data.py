@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columnar import slices
+from feedpulse.llm.columnar import map_small_batches, slices
 
 #: Base kinds, in the order they are reported, then the kinds that cues and schemes add, then cards and phones
 #: that stand directly beside other numbers.
@@ -214,8 +214,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                  pa.array(list(map(_joined, found)), pa.string())], ["doc_id", *counts, "base_sha256", "spans"])
 
     numbers = ", ".join(f"{name} long" for name in counts)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, f"doc_id long, {numbers}, base_sha256 string, spans string")
+    return map_small_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), find, f"doc_id long, {numbers}, base_sha256 string, spans string")
 
 
 def mask(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
@@ -246,4 +246,4 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             arrays[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
 
-    return docs.mapInArrow(replace, docs.schema)
+    return map_small_batches(docs, replace, docs.schema)

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.columnar import slices
+from feedpulse.llm.columnar import map_small_batches, slices
+from feedpulse.llm.worker_memory import remembered
 from feedpulse.session import reliable_checkpoint
 
 #: Labelled documents that the classifier is fitted on at most; the only bound on training data.
@@ -38,7 +39,7 @@ def word_cues(word: str) -> list[str]:
     return ["=" + plain[:40], "<" + plain[:5], "!" + marks[-4:], "A" if len(letters) > 1 and letters.isupper() else "a"]
 
 
-@dataclass
+@dataclass(eq=False)
 class FaultModel:
     """Log odds of each cue for the two faults, junk and toxic, and the weights that combine them."""
 
@@ -163,13 +164,13 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value) if shared.value is not None else None
+        scorer = remembered(Scorer, shared.value) if shared.value is not None else None
         for batch in slices(batches, "text"):
             odds = [scorer.evidence(text) if scorer is not None else 0.0 for text in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(odds, pa.float64())],
                                              ["doc_id", "host", "path", "evidence"])
 
-    judged = reliable_checkpoint(texts.mapInArrow(judge, "doc_id long, host string, path string, evidence double"))
+    judged = reliable_checkpoint(map_small_batches(texts, judge, "doc_id long, host string, path string, evidence double"))
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     paths = reliable_checkpoint(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(chance).alias("usable")))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("usable").alias("usable"))

@@ -6,10 +6,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from feedpulse.llm.worker_memory import remembered
+
 #: Most words and most pieces of words whose ids are remembered (about 200 MB), and the longest of them.
 _REMEMBERED, _LONGEST = 600_000, 64
 #: Parts made of Latin letters, plain punctuation and single line feeds only, for which the
@@ -112,7 +113,6 @@ class TokenEncoder:
             return self._encode(first) + b"".join(map(self._known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(tokenizer_file: str) -> TokenEncoder:
     """The encoder of this Python worker, kept between tasks with the words it knows."""
-    return TokenEncoder(tokenizer_file)
+    return remembered(TokenEncoder, tokenizer_file)

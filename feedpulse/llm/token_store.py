@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.llm.columnar import slices
+from feedpulse.llm.columnar import map_small_batches, slices
 from feedpulse.llm.token_ids import default_tokenizer_file, shared_encoder
 from feedpulse.session import reliable_checkpoint, shared_dir
 
@@ -52,7 +52,7 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer_file: str | None = N
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
-     .mapInArrow(encode, SCHEMA).write.options(**ORC_OPTIONS).orc(folder))
+     .transform(map_small_batches, encode, SCHEMA).write.options(**ORC_OPTIONS).orc(folder))
 
 
 def read_token_ids(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
@@ -78,8 +78,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(np.diff(bounds), pa.int64()), pa.array(sums, pa.int64())],
                 ["part", "doc_id", "n_tokens", "ids_crc32"])
 
-    measured = reliable_checkpoint(read_token_ids(spark, folder).mapInArrow(
-        measure, "part int, doc_id long, n_tokens long, ids_crc32 long"))
+    measured = reliable_checkpoint(map_small_batches(
+        read_token_ids(spark, folder), measure, "part int, doc_id long, n_tokens long, ids_crc32 long"))
     parts = measured.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     # One row per file, so a single running sum over them is small.
     running = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
