@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 from feedpulse.llm.worker_memory import remembered
 
-#: Most words and most pieces of words whose ids are remembered (about 200 MB), and the longest of them.
-_REMEMBERED, _LONGEST = 600_000, 64
+#: Most words and most other pieces whose ids are remembered (about 200 MB), and the longest of them.
+_REMEMBERED, _PIECES, _LONGEST = 1_000_000, 100_000, 64
 #: Parts made of Latin letters, plain punctuation and single line feeds only, for which the
 #: byte-level split is the same as this pattern's; all others are split by the library.
 _LETTERS, _MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", r"!\"#$%&()*+,./:;<=>?@\[\]^_`{|}~-"
@@ -21,12 +22,15 @@ _PIECE = re.compile(f" ?[{_LETTERS}]+| ?[{_MARKS}]+|\n")
 _PLAIN = re.compile(f" [{_LETTERS}{_MARKS}](?:[{_LETTERS}{_MARKS}]|\n(?!\n|$))*")
 
 
-def _byte_spelling() -> dict[int, str]:
+def _byte_spelling() -> str:
     """The byte-level alphabet: visible Latin-1 characters stand for their own byte, the
     other bytes get the characters from U+0100 on, in order."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in own)
-    return {b: chr(256 + n) for n, b in enumerate(others)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in own else next(others)) for b in range(256))
+
+
+_SPELLING = _byte_spelling()
 
 
 def default_tokenizer_file() -> str:
@@ -39,20 +43,32 @@ class _NoWord(Exception):
 
 
 class _Words(dict):
-    """Word -> ids of a space and the word."""
+    """Word -> ids of a space and the word.
+
+    Words that were not looked up for long are forgotten.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
+        self._earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _NoWord
-        ids = self._encode(" " + word)
+        ids = self._earlier.get(word)
+        if ids is None:
+            if not word or word[0].isspace():
+                raise _NoWord
+            ids = self._encode(word)
         if len(word) <= _LONGEST:
             self[word] = ids
         return ids
 
+    def age(self) -> None:
+        """Begin anew if half of the remembered words are new."""
+        if len(self) > _REMEMBERED // 2:
+            self._earlier = dict(self)
+            self.clear()
+
 
 class TokenEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library, adding no special tokens.
@@ -68,30 +84,34 @@ class TokenEncoder:
         self._split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = self._tokenizer.model.tokenize
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._spelling = _byte_spelling()
-        self._known = _Words(self._encode)
+        self._known = _Words(self._encode_word)
         self._pieces: dict[str, bytes] = {}
 
-    def _encode(self, part: str) -> bytes:
-        word = part[1:] if part[:1] == " " else part
+    def _merged(self, piece: str) -> bytes:
+        """Ids of one piece of the byte-level split."""
+        spelt = charmap_decode(piece.encode(), "strict", _SPELLING)[0]
+        return array("I", [token.id for token in self._merge(spelt)]).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
         # Letters alone are one piece of the byte-level split, and a mark behind them another.
         if word.isalpha():
-            return self._piece(part)
-        if word[-1:] in _ENDS and word[:-1].isalpha():
-            return self._piece(part[:-1]) + self._piece(part[-1])
+            return self._merged(" " + word)
+        if word[-1] in _ENDS and word[:-1].isalpha():
+            return self._known[word[:-1]] + self._piece(word[-1])
+        return self._encode(" " + word)
+
+    def _encode(self, part: str) -> bytes:
         if not _PLAIN.fullmatch(part):
             found = [token for piece, _ in self._split(part) for token in self._merge(piece)]
             return array("I", [token.id for token in found]).tobytes()
         return b"".join(map(self._piece, _PIECE.findall(part)))
 
     def _piece(self, piece: str) -> bytes:
+        if piece[0] == " " and piece[1:].isalpha():
+            return self._known[piece[1:]]
         ids = self._pieces.get(piece)
         if ids is None:
-            if piece.isascii():
-                spelt = piece.replace(" ", self._spelling[32]).replace("\n", self._spelling[10])
-            else:
-                spelt = piece.encode().decode("latin-1").translate(self._spelling)
-            ids = array("I", [token.id for token in self._merge(spelt)]).tobytes()
+            ids = self._merged(piece)
             if len(piece) <= _LONGEST:
                 self._pieces[piece] = ids
         return ids
@@ -101,9 +121,8 @@ class TokenEncoder:
             return b""
         if any(special in text for special in self._special):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        if len(self._pieces) > _REMEMBERED:
+        self._known.age()
+        if len(self._pieces) > _PIECES:
             self._pieces.clear()
         first, *words = text.split(" ")
         try:
