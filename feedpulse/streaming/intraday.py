@@ -3,11 +3,14 @@
 An event counts iff ``time <= ingested_at < bucket end + lateness``.  Both
 logs are stacked into one stream and aggregated in two levels:
 
-1. a watermarked streaming aggregate keyed by (bucket close, bucket, service,
-   share of the users) counts rows, views and likes and keeps the share's distinct
-   user ids.  State is written, scanned and removed by key, so its cost follows the
-   number of buckets rather than that of active users, while a busy bucket still
-   spreads over all state partitions;
+1. a watermarked streaming aggregate per bucket, service and share of the users
+   counts rows, views and likes and keeps the share's distinct user ids.  State is
+   written, scanned and removed by key, so its cost follows the number of buckets
+   rather than that of active users, while a busy bucket still spreads over all
+   state partitions.  The whole key is one timestamp, the bucket's close less a few
+   microseconds that number the service and share: rows are sorted by their key
+   before they are counted, and a single number sorts several times faster than a
+   row of columns;
 2. when ingestion passes a bucket's close (see :mod:`feedpulse.streaming.clock`)
    all its keys are emitted in the same micro-batch, and ``foreachBatch``
    reduces them to the bucket's metrics row.
@@ -40,6 +43,8 @@ from feedpulse.streaming.sources import STATE_LAYOUT
 BUCKET_LENGTH = "15 minutes"
 #: A bucket's users are dealt by id into so many shares, each one state row.
 USER_SHARES = 64
+#: The logs in the order in which keys number them.
+SERVICES = ("feed", "messenger")
 #: Buckets that a verdict can depend on: the rows its band is smoothed over, and the history of the first of them.
 HISTORY = max(p.k // 2 + p.n for p in (anomaly.COUNT_PRESET, anomaly.RATIO_PRESET))
 ALERT_COLUMNS = ["metric", "ts", "value", "up", "low", "deviation"]
@@ -55,27 +60,31 @@ ALERT_SCHEMA = T.StructType([
 
 def counted_user_buckets(feed: DataFrame, messages: DataFrame, lateness: str = DEFAULT_LATENESS,
                          disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """Level one: (evt, ts, service, share, users, no_user, n, views, likes) per share of a closed bucket's users.
+    """Level one: (evt, ts, service, users, no_user, n, views, likes) per share of a closed bucket's users.
 
     ``users`` holds the distinct ids; ``no_user`` is 1 if rows without an id count as one more user.
     """
     delay = clock.delay_text(BUCKET_LENGTH, lateness, disorder)
+    to_close = clock.interval(BUCKET_LENGTH) + clock.interval(lateness)
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES))
     parts = []
-    for log, service, action in ((feed, "feed", F.col("action")),
-                                 (messages, "messenger", F.lit(None).cast("string"))):
-        ts = bucket_start("time")
-        close = ts + clock.interval(BUCKET_LENGTH) + clock.interval(lateness)
+    for number, (log, action) in enumerate(((feed, F.col("action")), (messages, F.lit(None).cast("string")))):
+        close = bucket_start("time") + to_close
         counted = (F.col("time") <= F.col("ingested_at")) & (F.col("ingested_at") < close)
-        payload = [ts.alias("ts"), F.lit(service).alias("service"), F.col("user_id"), action.alias("action")]
-        parts.append((log, close, counted, payload))
-    data = clock.clocked_union(parts, delay, disorder)
-    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).cast("int").alias("share")
-    return (data.groupBy("evt", "ts", "service", share)
-            .agg(F.collect_set("user_id").alias("users"),
-                 F.max(F.col("user_id").isNull().cast("int")).alias("no_user"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.count(F.when(F.col("action") == "view", 1)).alias("views"),
-                 F.count(F.when(F.col("action") == "like", 1)).alias("likes")))
+        key = F.timestamp_micros(F.unix_micros(close.cast("timestamp")) - (share * len(SERVICES) + number))
+        parts.append((log, key, counted, [F.col("user_id"), action.alias("action")]))
+    shares = (clock.clocked_union(parts, delay, disorder).groupBy("evt")
+              .agg(F.collect_set("user_id").alias("users"),
+                   F.max(F.col("user_id").isNull().cast("int")).alias("no_user"),
+                   F.count(F.lit(1)).alias("n"),
+                   F.count(F.when(F.col("action") == "view", 1)).alias("views"),
+                   F.count(F.when(F.col("action") == "like", 1)).alias("likes")))
+    # Watermarks are whole milliseconds, as closes are, so they pass all keys of a bucket at once.
+    below = F.pmod(-F.unix_micros("evt"), F.lit(1000))
+    closed = F.timestamp_micros(F.unix_micros("evt") + below).cast("timestamp_ntz")
+    service = F.element_at(F.array(*[F.lit(name) for name in SERVICES]), (below % len(SERVICES) + 1).cast("int"))
+    return shares.select("evt", (closed - to_close).alias("ts"), service.alias("service"),
+                         "users", "no_user", "n", "views", "likes")
 
 
 def bucket_metrics(user_buckets: DataFrame) -> DataFrame:

@@ -88,6 +88,23 @@ def test_state_rows_of_a_bucket_do_not_grow_with_its_users(spark):
     assert [(r["user_feed"], r["views"], r["user_message"], r["message"]) for r in found] == [(users, 2 * users) * 2]
 
 
+def test_state_is_keyed_by_one_timestamp_per_share(spark):
+    """A single number as key sorts several times faster than a row of columns; all keys of a bucket close together."""
+    times = ["2025-03-05 12:05:00", "2025-03-05 12:20:00", "1969-12-31 23:50:00"]
+    rows = spark.range(3000).select(
+        F.col("id").alias("user_id"), (F.col("id") + 1).alias("receiver_id"), F.lit("like").alias("action"),
+        F.element_at(F.array(*[F.lit(t) for t in times]), (F.col("id") % 3 + 1).cast("int")).cast("timestamp_ntz").alias("time"))
+    rows = rows.withColumn("ingested_at", F.col("time"))
+    state = intraday.counted_user_buckets(rows, rows)
+    keys = state.groupBy("ts", "service").agg(
+        F.count_distinct("evt").alias("keys"), F.count(F.lit(1)).alias("rows"),
+        F.min(F.ceil(F.unix_micros("evt") / 1000)).alias("first"), F.max(F.ceil(F.unix_micros("evt") / 1000)).alias("last"))
+    found = keys.collect()
+    assert len(found) == 2 * len(times)
+    assert all(r["keys"] == r["rows"] == intraday.USER_SHARES and r["first"] == r["last"] for r in found)
+    assert state.select("evt").distinct().count() == state.count()
+
+
 def test_streams_read_folders_of_part_files(spark, data_root):
     source, folder = os.path.join(data_root, "sf0.001"), fresh()
     for name in ("feed_actions", "message_actions"):
