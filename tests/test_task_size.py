@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.plans import alerts, user_day, users
 from feedpulse.plans.defaults import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from feedpulse.sources import tables
 from feedpulse.sources.sinks import conform
 
 MERGED = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+SPLIT = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +38,12 @@ def large(spark) -> str:
 
 @pytest.fixture
 def merging(spark):
-    """Partitions are merged up to their wanted size, however many cores are free."""
-    spark.conf.set(MERGED, "1")
+    """Partitions are merged and files read together up to their wanted size, however many cores are free."""
+    for setting in (MERGED, SPLIT):
+        spark.conf.set(setting, "1")
     yield
-    spark.conf.unset(MERGED)
+    for setting in (MERGED, SPLIT):
+        spark.conf.unset(setting)
 
 
 JOBS = {
@@ -61,3 +65,13 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS)
 def test_large_shuffles_are_spread_over_tasks(spark, large, merging, job):
     assert JOBS[job](spark, large).rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("log", [tables.feed_actions, tables.message_actions])
+def test_scans_are_spread_over_tasks(spark, large, merging, log):
+    assert log(spark, large).rdd.getNumPartitions() > 1
+
+
+def test_merged_partitions_stay_small(spark, large, merging):
+    """Numbers take up to a hundred times their shuffled size once they are sorted."""
+    assert alerts.series_deviation(spark, large).rdd.getNumPartitions() > 4
