@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedpulse.llm.columnar import slices
+from feedpulse.llm.columnar import gathered, slices
 from feedpulse.llm.shingles import WordHashes
 from feedpulse.llm.stages import stored
 
@@ -34,7 +34,8 @@ OVERLAP = LONGEST - 1
 CHUNK_WORDS = 32
 #: The table of word pairs has 2 ** PAIR_BITS places, sent to the workers as 16 MB of bits.
 PAIR_BITS = 27
-_BITMAP = 1 << 15
+#: The table is counted in parts of this many places, so that two bytes name a place in its part.
+_PART = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z become a-z, and every mark that ends a piece of text becomes a full stop.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -45,6 +46,22 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * _MIX
 
 
+def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct code stands, in ascending order of codes, and each code's number in that order."""
+    order = np.argsort(codes)
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[order[1:]] != codes[order[:-1]]
+    numbers = np.empty(len(codes), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return order[new], numbers
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` cut at ``ends`` (from 0 to their number), each piece as one binary value."""
+    places = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(places), pa.py_buffer(values)])
+
+
 def parse_chunks(text: bytes, hashes: WordHashes) -> list[tuple[int, bytes]]:
     """A text's chunks as (number of leading words that the chunk before holds too, text)."""
     words = text.translate(_FOLD).replace(b".", b" . ").split()
@@ -115,25 +132,53 @@ class _Chunks:
 
 
 def frequent_pairs(chunks: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place of the table of pairs, set where ``least`` or more pairs were counted."""
+    """A bit for each place of the table of pairs, set where ``least`` or more pairs were counted.
+
+    The counts of one part of the table travel as one row per batch of chunks.  They are cut off at ``least``, which
+    doesn't change whether their sum reaches it.
+    """
+    small = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "chunk", 8 << 20):
+        for batch in slices(gathered(batches), "chunk", 8 << 20):
             found = _Chunks(batch)
             counted = found.pairs & found.counts[1:]
-            places, at = np.unique(found.pair_places()[counted], return_inverse=True)
-            times = np.bincount(at, found.times[1:][counted], len(places)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(times)], ["place", "times"])
-
-    places = (chunks.mapInArrow(count, "place int, times long").groupBy("place").agg(F.sum("times").alias("times"))
-              .where(F.col("times") >= least))
-    # At most 2 ** PAIR_BITS / _BITMAP rows of 4 kB.
-    maps = (places.groupBy(F.expr(f"place div {_BITMAP}").alias("part"))
-            .agg(F.bitmap_construct_agg(F.col("place") % _BITMAP).alias("bits")).collect())
+            places = found.pair_places()[counted]
+            first, at = _numbered(places)
+            times = np.minimum(np.bincount(at, found.times[1:][counted], len(first)), least).astype(small)
+            places = places[first]
+            parts, starts = np.unique(places // _PART, return_index=True)
+            ends = np.append(starts, len(places))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), _packed((places % _PART).astype(np.uint16), ends), _packed(times, ends)],
+                ["part", "places", "times"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sums = None, np.zeros(_PART, np.int64)
+
+        def bits() -> pa.RecordBatch:
+            reached = np.packbits(sums >= least, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([reached], pa.binary())], ["part", "bits"])
+
+        for batch in batches:
+            for at, places, times in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != part:
+                    if part is not None:
+                        yield bits()
+                    part = at
+                    sums[:] = 0
+                # A place stands only once in a row.
+                sums[np.frombuffer(places, np.uint16)] += np.frombuffer(times, small)
+        if part is not None:
+            yield bits()
+
+    # At most 2 ** PAIR_BITS / _PART rows of 8 kB.
+    maps = (chunks.mapInArrow(count, "part int, places binary, times binary").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(add_up, "part int, bits binary").collect())
     table = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
     for row in maps:
-        start = row["part"] * (_BITMAP // 8)
-        table[start:start + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+        start = row["part"] * (_PART // 8)
+        table[start:start + _PART // 8] = np.frombuffer(row["bits"], np.uint8)
     return table
 
 
@@ -147,7 +192,7 @@ def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
-        for batch in slices(batches, "chunk", 8 << 20):
+        for batch in slices(gathered(batches), "chunk", 8 << 20):
             found = _Chunks(batch)
             places = found.pair_places()
             frequent = found.pairs & ((bits[places >> 3] >> (places & 7)) & 1).astype(bool)
@@ -155,25 +200,28 @@ def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
             starts = np.flatnonzero(found.is_word)
             codes = found.lang[starts].astype(np.int64)
             totals = np.bincount(found.lang[found.counts], found.times[found.counts], len(found.langs))
-            rows = [(lang, b"", 0, int(n)) for lang, n in zip(found.langs, totals)]
+            # Columns of the result: places in ``langs``, phrases, their widths and counts.
+            lang, phrases, widths, counts = [np.arange(len(totals))], [b""] * len(totals), [np.zeros(len(totals))], [totals]
             for width in range(1, LONGEST + 1):
                 if width > 1:
                     inside = starts + width - 2 < len(frequent)
                     inside[inside] = frequent[starts[inside] + width - 2]
                     starts, codes = starts[inside], codes[inside]
                 # The code of a phrase is the code of all but its last word with that word, numbered anew.
-                _, first, codes = np.unique(codes * vocabulary + found.codes[starts + width - 1],
-                                            return_index=True, return_inverse=True)
+                first, codes = _numbered(codes * vocabulary + found.codes[starts + width - 1])
                 ends = starts + width - 1
                 counted = found.counts[ends]
-                times = np.bincount(codes[counted], found.times[ends][counted], len(first)).astype(np.int64)
+                times = np.bincount(codes[counted], found.times[ends][counted], len(first))
                 some = np.flatnonzero(times)
-                rows += [(found.langs[found.lang[at]], b" ".join(found.words[at:at + width]), width, n)
-                         for at, n in zip(starts[first[some]].tolist(), times[some].tolist())]
-            lang, phrase, words, n = zip(*rows) if rows else ((), (), (), ())
+                at = starts[first[some]]
+                lang.append(found.lang[at])
+                phrases += [b" ".join(found.words[a:a + width]) for a in at.tolist()]
+                widths.append(np.full(len(at), width))
+                counts.append(times[some])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()),
-                 pa.array(n, pa.int64())], ["lang", "phrase", "words", "n"])
+                [pa.array(found.langs, pa.string()).take(pa.array(np.concatenate(lang))),
+                 pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.concatenate(widths).astype(np.int32)),
+                 pa.array(np.concatenate(counts).astype(np.int64))], ["lang", "phrase", "words", "n"])
 
     return (chunks.mapInArrow(count, "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)))

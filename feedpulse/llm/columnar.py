@@ -39,6 +39,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 <
             start = stop
 
 
+def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Join batches until each holds ``least_bytes``, so that work done once per batch meets more repeats in it."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def bytes_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A binary column whose values all have ``width`` bytes, as a (rows, width) byte matrix."""
     if isinstance(column, pa.ChunkedArray):

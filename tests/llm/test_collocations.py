@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedpulse.llm.collocations import collocations
+from feedpulse.llm.collocations import chunk_dictionary, collocations, frequent_pairs
+from feedpulse.llm.columnar import gathered
 
 
 def _brute_force(rows, least, best):
@@ -65,3 +68,20 @@ def test_phrases(spark, rows, best):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_small_batches_are_joined():
+    """Repeats are added up within a batch, so many small ones would send the same phrases many times."""
+    batches = [pa.RecordBatch.from_pydict({"chunk": [f"{n} {'x' * 998}"]}) for n in range(100)]
+    joined = list(gathered(iter(batches), 10_000))
+    assert 9 <= len(joined) <= 11
+    assert pa.Table.from_batches(joined).equals(pa.Table.from_batches(batches).combine_chunks())
+    assert list(gathered(iter([]))) == []
+
+
+@pytest.mark.parametrize("least, frequent", [(3, 3), (300, 2), (301, 1), (70_000, 0)])
+def test_frequent_pairs(spark, least, frequent):
+    """Counts are added up over tasks, also where they need more than one byte."""
+    texts = ["a b"] * 400 + ["c d"] * 200 + ["c d. x"] * 100 + ["e f"] * 2 + ["e f, y"]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(3)
+    assert np.unpackbits(frequent_pairs(chunk_dictionary(docs), least)).sum() == frequent
